@@ -27,6 +27,22 @@ def drop_missing_text(corpus: DataFrame) -> DataFrame:
     return corpus.where(F.col("text").isNotNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy text work at least one partition per core.
+
+    A large table already arrives in many scan partitions and is left alone
+    (no shuffle); a table stored as a few small files would otherwise run
+    the markup rules in a handful of tasks.
+    """
+    if df.isStreaming:
+        return df
+    sc = df.sparkSession.sparkContext
+    cores = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def corpus_of(pages: DataFrame) -> DataFrame:
     """Pages with text, as `(doc_id, text)`; the filter reaches the scan."""
     return drop_missing_text(revision_text(pages))
@@ -78,7 +94,7 @@ def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> Da
 
 def strip_corpus(corpus: DataFrame) -> DataFrame:
     """Replace wiki markup by plain text; never drops a row."""
-    return corpus.withColumn("text", markup.strip_markup("text"))
+    return spread(corpus).withColumn("text", markup.strip_markup("text"))
 
 
 def plain_corpus(pages: DataFrame, page_limit: int | None = None) -> DataFrame:

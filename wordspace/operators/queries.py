@@ -64,6 +64,7 @@ def synonyms(
     k: int = DEFAULT_K,
     skip_best: bool = False,
     salts: int = DEFAULT_SALTS,
+    search_fn=neighbours.top_k,
     **search,
 ) -> DataFrame:
     """Nearest other words of each typed word, or why there are none.
@@ -75,12 +76,13 @@ def synonyms(
     """
     q = distinct_queries(queries, "word")
     hits = found_words(q, vectors)
-    ranked = neighbours.top_k(
+    if skip_best:
+        search = dict(search, skip_best=True)
+    ranked = search_fn(
         hits.select(F.col("word").alias("qkey"), F.col("word").alias("qword"), "vector"),
         vectors,
         k,
         exclude_self=not skip_best,
-        skip_best=skip_best,
         **search,
     )
     answers = hits.select("word", F.lit(True).alias("known")).join(
@@ -157,7 +159,7 @@ def expression_outcomes(exprs: DataFrame, vectors: DataFrame, salts: int = DEFAU
     return resolved.unionByName(errors)
 
 
-def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> DataFrame:
+def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
     q = distinct_queries(queries, "expr")
     outcomes = expression_outcomes(q, vectors, salts)
     return q, outcomes
@@ -203,13 +205,18 @@ def term_similarity(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT
 
 
 def analogy_answers(
-    outcomes: DataFrame, vectors: DataFrame, k: int = DEFAULT_K, skip_best: bool = False, **search
+    outcomes: DataFrame,
+    vectors: DataFrame,
+    k: int = DEFAULT_K,
+    skip_best: bool = False,
+    search_fn=neighbours.top_k,
+    **search,
 ) -> DataFrame:
     """Per-expression answer rows: (expr, status, detail, rank, neighbour, similarity)."""
     ok = outcomes.where(F.col("status") == OK)
-    ranked = neighbours.top_k(
-        ok.select(F.col("expr").alias("qkey"), "vector"), vectors, k, skip_best=skip_best, **search
-    )
+    if skip_best:
+        search = dict(search, skip_best=True)
+    ranked = search_fn(ok.select(F.col("expr").alias("qkey"), "vector"), vectors, k, **search)
     answered = ok.select("expr", "status", "detail").join(
         ranked.select(F.col("qkey").alias("expr"), "rank", F.col("word").alias("neighbour"), "similarity"),
         "expr",
@@ -232,6 +239,7 @@ def analogies(
     k: int = DEFAULT_K,
     skip_best: bool = False,
     salts: int = DEFAULT_SALTS,
+    search_fn=neighbours.top_k,
     **search,
 ) -> DataFrame:
     """Nearest words to each expression's signed sum, or why there are none.
@@ -243,7 +251,7 @@ def analogies(
     k returned, renumbered from 1.
     """
     q, outcomes = _with_outcomes(queries, vectors, salts)
-    answers = analogy_answers(outcomes, vectors, k, skip_best, **search)
+    answers = analogy_answers(outcomes, vectors, k, skip_best, search_fn, **search)
     joined = salted_join(q.where(F.col("expr").isNotNull()), answers, ["expr"], "query_id", "left", salts)
     null_exprs = q.where(F.col("expr").isNull()).select(
         "query_id",

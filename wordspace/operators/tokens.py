@@ -26,9 +26,15 @@ def strip_symbols(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("text", textfn.strip_symbols("text"))
 
 
-def tokenize(corpus: DataFrame) -> DataFrame:
-    """`(doc_id, text)` to `(doc_id, tokens)`, one row per input row."""
-    return corpus.select("doc_id", textfn.tokens("text").alias("tokens"))
+def tokenize(corpus: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """`(doc_id, text)` to `(doc_id, tokens)`, one row per input row.
+
+    The cleaned text is its own projection, which the optimizer keeps apart
+    because the split refers to it several times; so the stripping chain is
+    evaluated, and compiled, once.
+    """
+    cleaned = corpusops.spread(corpus).select("doc_id", *keep, textfn.strip_symbols("text").alias("_clean"))
+    return cleaned.select("doc_id", *keep, textfn.split_on_spaces("_clean").alias("tokens"))
 
 
 def corpus_tokens(pages: DataFrame, page_limit: int | None = None) -> DataFrame:
@@ -88,10 +94,10 @@ def doc_token_stats(tokens: DataFrame) -> DataFrame:
 def corpus_profile(pages: DataFrame) -> DataFrame:
     """One row: pages, documents, empty documents, tokens, empty and distinct tokens."""
     stripped = corpusops.strip_corpus(corpusops.corpus_of(pages))
-    toks = stripped.select(F.col("text"), textfn.tokens("text").alias("tokens"))
+    toks = tokenize(stripped.withColumn("is_empty", F.col("text") == ""), keep=("is_empty",))
     doc_stats = toks.agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.sum(F.when(F.col("text") == "", 1).otherwise(0)).alias("n_empty_docs"),
+        F.sum(F.when(F.col("is_empty"), 1).otherwise(0)).alias("n_empty_docs"),
         F.sum(F.size("tokens")).alias("n_tokens"),
         F.sum(textfn.count_empty("tokens")).alias("n_empty_tokens"),
     )

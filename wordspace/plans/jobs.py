@@ -284,3 +284,54 @@ def approx_analogies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
 
 def approx_synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return approx.approx_synonyms_all_words(_vectors(spark, tables_dir), k)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return new_work_dir(spark, name)
+
+
+def synonyms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the word-query log read as a stream (runs until caught up)."""
+    from wordspace.streaming import jobs as sj
+
+    path = f"{tables_dir.rstrip('/')}/word_queries.parquet"
+    return sj.synonyms_stream(spark, path, _vectors(spark, tables_dir), _stream_dir(spark, "synonyms-stream"))
+
+
+def analogies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the expression log read as a stream (runs until caught up)."""
+    from wordspace.streaming import jobs as sj
+
+    path = f"{tables_dir.rstrip('/')}/expr_queries.parquet"
+    return sj.analogies_stream(spark, path, _vectors(spark, tables_dir), _stream_dir(spark, "analogies-stream"))
+
+
+def query_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wordspace.streaming import jobs as sj
+
+    base = tables_dir.rstrip("/")
+    return sj.query_status_stream(
+        spark, f"{base}/word_queries.parquet", f"{base}/expr_queries.parquet",
+        _vectors(spark, tables_dir), _stream_dir(spark, "status-stream"),
+    )
+
+
+def unknown_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wordspace.streaming import jobs as sj
+
+    base = tables_dir.rstrip("/")
+    return sj.unknown_words_stream(
+        spark, f"{base}/word_queries.parquet", f"{base}/expr_queries.parquet",
+        _vectors(spark, tables_dir), _stream_dir(spark, "unknown-stream"),
+    )
+
+
+def tokenize_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wordspace.streaming import jobs as sj
+
+    return sj.tokenize_stream(
+        spark, f"{tables_dir.rstrip('/')}/wiki_pages.parquet", _stream_dir(spark, "tokenize-stream")
+    )

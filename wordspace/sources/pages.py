@@ -93,13 +93,26 @@ def load_pages(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
     return read_pages(spark, f"{slot}/{data_name}")
 
 
+QUARANTINE_DDL = "file_name string, page_no bigint, fragment string"
+
+
 def ingest_dump(spark: SparkSession, dump_path: str, target: str) -> DataFrame:
-    """Convert a whole dump into a stored page table at `target` (must not exist).
+    """Convert a whole dump into a stored page table under `target` (must not exist).
 
-    Every page element becomes a row, before any filter or limit; the
-    completion marker is written last.  Returns the table read back.
+    Every page element becomes a row of `<target>/pages`, before any filter
+    or limit; unreadable page elements are also listed, with file and
+    position, in `<target>/quarantine`.  The completion marker is written
+    last.  Returns the page table read back.
     """
-    write_pages(dumpsrc.read_dump(spark, dump_path), f"{target}/data")
+    if fs.exists(spark, target):
+        raise FileExistsError(f"ingest target already exists: {target}")
     source = source_fingerprint(spark, dump_path)
-    mark_finished(spark, target, "data", {"source": source["files"]})
-    return read_pages(spark, f"{target}/data")
+    write_pages(dumpsrc.read_dump(spark, dump_path), f"{target}/pages")
+    dumpsrc.quarantine(spark, dump_path).write.mode("errorifexists").parquet(f"{target}/quarantine")
+    mark_finished(spark, target, "pages", {"source": source["files"]})
+    return read_pages(spark, f"{target}/pages")
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The unreadable page elements listed by `ingest_dump`."""
+    return spark.read.schema(QUARANTINE_DDL).parquet(f"{target}/quarantine")
