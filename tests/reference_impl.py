@@ -76,11 +76,17 @@ def parse(text: str | None):
 
 
 def signed_terms(tree, sign: int = 1) -> list[tuple[str, int]]:
-    if tree[0] == "w":
-        return [(tree[1], sign)]
-    left = signed_terms(tree[1], sign)
-    right = signed_terms(tree[2], sign if tree[0] == "+" else -sign)
-    return left + right
+    """Leaves in text order with their signs (iterative: trees can be deep)."""
+    out = []
+    stack = [(tree, sign)]
+    while stack:
+        node, s = stack.pop()
+        if node[0] == "w":
+            out.append((node[1], s))
+            continue
+        stack.append((node[2], s if node[0] == "+" else -s))
+        stack.append((node[1], s))
+    return out
 
 
 def round6(x: float) -> Decimal:

@@ -39,16 +39,14 @@ def split_on_spaces(clean) -> Column:
     """Split at every single space, dropping trailing empty strings.
 
     Mirrors Java's String.split(" "): "" gives [""], a text of only spaces
-    gives [], and "a  b" gives ["a", "", "b"].  NULL stays NULL.
+    gives [], and "a  b" gives ["a", "", "b"].  NULL stays NULL.  Splitting
+    the right-trimmed text already gives all of that except for a text of
+    only spaces, the one case that needs a branch.
     """
     clean = _col(clean)
     trimmed = F.rtrim(clean)
-    return (
-        F.when(clean.isNull(), F.lit(None).cast("array<string>"))
-        .when(clean == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, " ", -1))
-    )
+    only_spaces = (trimmed == "") & (clean != "")
+    return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 
 
 def tokens(text) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordspace.functions import vectors as vec
+from wordspace.functions import arrays, vectors as vec
 from wordspace.operators import expressions, neighbours
 from wordspace.operators.joins import DEFAULT_SALTS, salted_join
 from wordspace.schemas import NOT_FOUND, OK, PARSE_ERROR
@@ -169,7 +169,7 @@ def resolve_terms(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_S
     """(query_id, pos, word, sign, vector, missing_word) per term of valid expressions."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
     per_expr = outcomes.where(F.col("status") != PARSE_ERROR).select(
-        "expr", F.col("detail").alias("missing_word"), F.explode("terms").alias("t")
+        "expr", F.col("detail").alias("missing_word"), arrays.explode("terms").alias("t")
     )
     return salted_join(q, per_expr, ["expr"], "query_id", "inner", salts).select(
         "query_id",
@@ -192,7 +192,7 @@ def term_similarity(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT
     """(query_id, pos, word, similarity): cosine of the query vector with each of its terms."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
     per_expr = outcomes.where(F.col("status") == OK).select(
-        "expr", F.explode("terms").alias("t"), F.col("vector").alias("qv")
+        "expr", arrays.explode("terms").alias("t"), F.col("vector").alias("qv")
     ).select(
         "expr",
         F.col("t.pos").cast("int").alias("pos"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wordspace.functions import text as textfn
+from wordspace.functions import arrays, text as textfn
 from wordspace.operators import corpus as corpusops
 
 DEFAULT_MIN_COUNT = 5
@@ -45,7 +45,7 @@ def corpus_tokens(pages: DataFrame, page_limit: int | None = None) -> DataFrame:
 def token_counts(tokens: DataFrame) -> DataFrame:
     """Every distinct token with its number of occurrences."""
     return (
-        tokens.select(F.explode("tokens").alias("word"))
+        tokens.select(arrays.explode("tokens").alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -46,9 +46,9 @@ SELECT count(*) AS n_words,
        CAST(min(len(vector)) AS INTEGER) AS dim_min,
        CAST(max(len(vector)) AS INTEGER) AS dim_max,
        count(*) FILTER (WHERE word IS NULL OR vector IS NULL
-                        OR len(list_filter(vector, x -> x IS NULL)) > 0) AS n_null,
-       count(*) FILTER (WHERE len(list_filter(vector, x -> isnan(x) OR isinf(x))) > 0) AS n_nonfinite,
-       count(*) FILTER (WHERE len(list_filter(vector, x -> x <> 0)) = 0) AS n_zero
+                        OR len(list_filter(vector, lambda x: x IS NULL)) > 0) AS n_null,
+       count(*) FILTER (WHERE len(list_filter(vector, lambda x: isnan(x) OR isinf(x))) > 0) AS n_nonfinite,
+       count(*) FILTER (WHERE len(list_filter(vector, lambda x: x <> 0)) = 0) AS n_zero
 FROM word_vectors
 """
 
@@ -57,13 +57,13 @@ FROM word_vectors
 SYNONYMS_SQL = """
 WITH q AS (SELECT DISTINCT ON (query_id) query_id, word FROM word_queries),
 v AS (SELECT word, CAST(vector AS DOUBLE[]) AS vec,
-             sqrt(list_sum(list_transform(CAST(vector AS DOUBLE[]), x -> x * x))) AS nrm
+             sqrt(list_sum(list_transform(CAST(vector AS DOUBLE[]), lambda x: x * x))) AS nrm
       FROM word_vectors),
 asked AS (SELECT DISTINCT v.word, v.vec, v.nrm FROM q JOIN v ON q.word = v.word),
 scored AS (
   SELECT a.word AS qword, c.word AS word,
          CASE WHEN a.nrm * c.nrm = 0 THEN 0.0
-              ELSE list_sum(list_transform(list_zip(a.vec, c.vec), p -> p[1] * p[2])) / (a.nrm * c.nrm) END AS similarity
+              ELSE list_sum(list_transform(list_zip(a.vec, c.vec), lambda p: p[1] * p[2])) / (a.nrm * c.nrm) END AS similarity
   FROM asked a JOIN v c ON a.word <> c.word
 ),
 ranked AS (
