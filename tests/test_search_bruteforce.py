@@ -73,3 +73,15 @@ def test_analogies_match_brute_force(spark, request, folder, skip_best):
     tables = request.getfixturevalue(folder)
     fn = jobs.analogies_skip_best if skip_best else jobs.analogies
     assert _rows(fn(spark, tables)) == sorted(_expected_analogies(spark, tables, skip_best), key=repr)
+
+
+def test_many_small_blocks_give_the_same_answers(spark, odd):
+    from wordspace.operators import queries as q
+
+    words = spark.read.parquet(f"{odd}/word_queries.parquet")
+    vectors = spark.read.parquet(f"{odd}/word_vectors.parquet")
+    small = q.synonyms(words, vectors, query_block=37, word_block=101)
+    assert _rows(small) == sorted(_expected_synonyms(spark, odd, False), key=repr)
+    all_small = q.synonyms_all_words(vectors, query_block=50, word_block=64)
+    default = q.synonyms_all_words(vectors)
+    assert sorted(map(tuple, all_small.collect()), key=repr) == sorted(map(tuple, default.collect()), key=repr)

@@ -44,3 +44,17 @@ def test_status_stream_matches_batch(spark, sf001, scratch):
 
 def test_tokenize_stream_matches_batch(spark, odd):
     assert _rows(jobs.tokenize_stream(spark, odd)) == _rows(jobs._stripped_tokens(spark, odd))
+
+
+def test_dump_stream_ingest_each_file_once(spark, tmp_path, scratch):
+    from tests.test_dump import CUT, DUMP
+
+    watch = tmp_path / "incoming"
+    watch.mkdir()
+    (watch / "a.xml").write_text(DUMP, encoding="utf-8")
+    first = sj.dump_stream_ingest(spark, str(watch), scratch)
+    assert first.count() == 11
+    (watch / "b.xml").write_text(CUT, encoding="utf-8")
+    second = sj.dump_stream_ingest(spark, str(watch), scratch)
+    assert second.count() == 13
+    assert sj.dump_stream_ingest(spark, str(watch), scratch).count() == 13

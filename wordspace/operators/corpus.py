@@ -154,7 +154,7 @@ def pages_validate(pages: DataFrame) -> DataFrame:
         F.count("redirect").alias("n_redirect"),
     )
     distinct_rows = pages.dropDuplicates().agg(F.count(F.lit(1)).alias("n_distinct"))
-    return _one_row(counts, distinct_rows).select(
+    return one_row(counts, distinct_rows).select(
         "n_rows",
         "n_corrupt",
         (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
@@ -163,7 +163,7 @@ def pages_validate(pages: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
+def one_row(*frames: DataFrame) -> DataFrame:
     """Combine single-row aggregates with disjoint columns into one row."""
     combined = frames[0]
     for frame in frames[1:]:

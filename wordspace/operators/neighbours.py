@@ -35,8 +35,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORED_DDL = "qkey string, word string, similarity double"
 RANKED_DDL = "qkey string, rank int, word string, similarity double"
 
-DEFAULT_QUERY_BLOCK = 1024
-DEFAULT_WORD_BLOCK = 8192
+# Block sizes: each query vector is copied to every word block and each word
+# vector to every query block, so the shuffle is about
+# queries x words x dim x (1/DEFAULT_WORD_BLOCK + 1/DEFAULT_QUERY_BLOCK) values.
+DEFAULT_QUERY_BLOCK = 4096
+DEFAULT_WORD_BLOCK = 16384
+# Largest similarity matrix (queries x words) held at once in a task.
+CHUNK_CELLS = 4_000_000
 # Extra winners kept per block, so that rounding differences between the
 # block pre-selection and the final ranking can never lose a true winner.
 EXTRA_PER_BLOCK = 2
@@ -57,7 +62,9 @@ def block_top_k(queries: pd.DataFrame, words: pd.DataFrame, keep: int, exclude_s
 
     `queries` has columns qkey, qword, vector; `words` has word, vector.
     Ties on the rounded similarity go to the smaller word.  With
-    `exclude_self`, a query's own word (qword) is never returned.
+    `exclude_self`, a query's own word (qword) is never returned.  Queries
+    are scored in chunks so that the similarity matrix in memory stays
+    under CHUNK_CELLS entries whatever the block sizes.
     """
     if len(queries) == 0 or len(words) == 0:
         return _empty_scored()
@@ -65,37 +72,42 @@ def block_top_k(queries: pd.DataFrame, words: pd.DataFrame, keep: int, exclude_s
     order = sorted(range(len(names)), key=names.__getitem__)
     sorted_words = np.array([names[i] for i in order], dtype=object)
     cmat = np.stack(words["vector"].to_numpy())[order].astype(np.float64)
-    qmat = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-    if cmat.shape[1] != qmat.shape[1]:
-        raise ValueError(f"vector sizes differ: queries {qmat.shape[1]}, words {cmat.shape[1]}")
+    qmat_all = np.stack(queries["vector"].to_numpy()).astype(np.float64)
+    if cmat.shape[1] != qmat_all.shape[1]:
+        raise ValueError(f"vector sizes differ: queries {qmat_all.shape[1]}, words {cmat.shape[1]}")
     cnorm = np.sqrt(np.einsum("ij,ij->i", cmat, cmat))
-    qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-    dots = qmat @ cmat.T
-    denom = qnorm[:, None] * cnorm[None, :]
-    sims = np.divide(dots, denom, out=np.zeros_like(dots), where=denom != 0.0)
-    neg = -np.round(sims, 6)
-    if exclude_self:
-        index = {w: i for i, w in enumerate(sorted_words)}
-        for r, w in enumerate(queries["qword"].tolist()):
-            j = index.get(w)
-            if j is not None:
-                neg[r, j] = np.inf
+    index = {w: i for i, w in enumerate(sorted_words)} if exclude_self else {}
+    qwords = queries["qword"].tolist() if exclude_self else []
     n_words = len(sorted_words)
     kk = min(keep, n_words)
-    if n_words > kk:
-        part = np.argpartition(neg, kk - 1, axis=1)[:, :kk]
-        threshold = np.take_along_axis(neg, part, axis=1).max(axis=1)
-    else:
-        threshold = neg.max(axis=1)
+    step = max(1, CHUNK_CELLS // n_words)
     rows: list[int] = []
     cols: list[int] = []
-    for r in range(len(queries)):
-        cand = np.flatnonzero(neg[r] <= threshold[r])
-        if len(cand) > kk:
-            cand = cand[np.lexsort((cand, neg[r, cand]))][:kk]
-        cand = cand[np.isfinite(neg[r, cand])]
-        rows.extend([r] * len(cand))
-        cols.extend(cand.tolist())
+    values: list[np.ndarray] = []
+    for start in range(0, len(qmat_all), step):
+        qmat = qmat_all[start : start + step]
+        qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
+        dots = qmat @ cmat.T
+        denom = qnorm[:, None] * cnorm[None, :]
+        sims = np.divide(dots, denom, out=np.zeros_like(dots), where=denom != 0.0)
+        neg = -np.round(sims, 6)
+        for r in range(len(qmat)):
+            j = index.get(qwords[start + r]) if exclude_self else None
+            if j is not None:
+                neg[r, j] = np.inf
+        if n_words > kk:
+            part = np.argpartition(neg, kk - 1, axis=1)[:, :kk]
+            threshold = np.take_along_axis(neg, part, axis=1).max(axis=1)
+        else:
+            threshold = neg.max(axis=1)
+        for r in range(len(qmat)):
+            cand = np.flatnonzero(neg[r] <= threshold[r])
+            if len(cand) > kk:
+                cand = cand[np.lexsort((cand, neg[r, cand]))][:kk]
+            cand = cand[np.isfinite(neg[r, cand])]
+            rows.extend([start + r] * len(cand))
+            cols.extend(cand.tolist())
+            values.append(sims[r, cand])
     if not rows:
         return _empty_scored()
     qkeys = queries["qkey"].to_numpy(dtype=object)
@@ -103,7 +115,7 @@ def block_top_k(queries: pd.DataFrame, words: pd.DataFrame, keep: int, exclude_s
         {
             "qkey": qkeys[rows],
             "word": sorted_words[cols],
-            "similarity": sims[rows, cols],
+            "similarity": np.concatenate(values),
         }
     )
 

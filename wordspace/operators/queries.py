@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordspace.functions import arrays, vectors as vec
 from wordspace.operators import expressions, neighbours
+from wordspace.operators.corpus import one_row
 from wordspace.operators.joins import DEFAULT_SALTS, salted_join
 from wordspace.schemas import NOT_FOUND, OK, PARSE_ERROR
 
@@ -350,18 +351,18 @@ def vectors_validate(vectors: DataFrame) -> DataFrame:
     v = F.col("vector")
     counts = vectors.agg(
         F.count(F.lit(1)).alias("n_words"),
-        F.min(F.size(v)).alias("dim_min_raw"),
-        F.max(F.size(v)).alias("dim_max_raw"),
+        F.min(F.when(v.isNotNull(), F.size(v))).alias("dim_min_raw"),
+        F.max(F.when(v.isNotNull(), F.size(v))).alias("dim_max_raw"),
         F.sum(
             F.when(F.col("word").isNull() | v.isNull() | vec.has_null_element(v), 1).otherwise(0)
         ).alias("n_null"),
         F.sum(F.when(vec.has_nonfinite(v), 1).otherwise(0)).alias("n_nonfinite"),
         F.sum(F.when(vec.is_zero(v), 1).otherwise(0)).alias("n_zero"),
     )
-    distinct = vectors.select("word").distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-    from wordspace.operators.corpus import _one_row
-
-    row = _one_row(counts, distinct)
+    distinct = vectors.select("word").where(F.col("word").isNotNull()).distinct().agg(
+        F.count(F.lit(1)).alias("n_distinct")
+    )
+    row = one_row(counts, distinct)
     return row.select(
         F.col("n_words").cast("bigint"),
         F.col("n_distinct").cast("bigint"),

@@ -103,7 +103,7 @@ def corpus_profile(pages: DataFrame) -> DataFrame:
     )
     distinct = token_counts(toks).agg(F.count(F.lit(1)).alias("n_distinct_tokens"))
     pages_n = corpusops.page_count(pages)
-    row = corpusops._one_row(pages_n, doc_stats, distinct)
+    row = corpusops.one_row(pages_n, doc_stats, distinct)
     return row.select(
         F.col("n_pages").cast("bigint"),
         F.col("n_docs").cast("bigint"),

@@ -9,17 +9,28 @@ checkpoint folder unless given one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspace.operators import approx, corpus as corpusops, queries as q, tokens as tokenops
 from wordspace.operators.training import TrainSettings
 from wordspace.plans import training as trainplans
-from wordspace.session import new_work_dir, read_table
+from wordspace.session import checkpoint_root, new_work_dir, read_table
 from wordspace.sources import models, pages as pagesrc
 
 # Page limit of the original job's documented example run.
 DEFAULT_PAGE_LIMIT = 1000
 
+log = logging.getLogger(__name__)
+
+
+def _report_counts(pages: DataFrame, n: int | None) -> None:
+    """Log the page count and the corpus count, as the training job reports them."""
+    n_pages = corpusops.page_count(pages).first().n_pages
+    n_docs = corpusops.corpus_count(pages, n).first().n_docs
+    log.info("pages: %d, corpus documents: %d", n_pages, n_docs)
+
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagesrc.read_pages(spark, f"{tables_dir.rstrip('/')}/wiki_pages.parquet")
@@ -81,6 +92,7 @@ def corpus_build(
 ) -> DataFrame:
     """Write the plain-text corpus table and return it read back."""
     pages = _pages(spark, tables_dir)
+    _report_counts(pages, n)
     target = target or new_work_dir(spark, "corpus")
     corpusops.plain_corpus(pages, n).write.mode("errorifexists").parquet(target)
     return spark.read.schema("doc_id bigint, text string").parquet(target)
@@ -121,8 +133,10 @@ def token_build(
     spark: SparkSession, tables_dir: str, n: int | None = None, target: str | None = None
 ) -> DataFrame:
     """Write the trainer's token table and return it read back."""
+    pages = _pages(spark, tables_dir)
+    _report_counts(pages, n)
     target = target or new_work_dir(spark, "tokens")
-    tokenops.corpus_tokens(_pages(spark, tables_dir), n).write.mode("errorifexists").parquet(target)
+    tokenops.corpus_tokens(pages, n).write.mode("errorifexists").parquet(target)
     return spark.read.schema("doc_id bigint, tokens array<string>").parquet(target)
 
 
@@ -164,13 +178,23 @@ def train_embeddings(
     settings: TrainSettings = TrainSettings(),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Learn word vectors from the stored pages; returns (word, vector)."""
-    out_dir = out_dir or new_work_dir(spark, "train")
+    """Learn word vectors from the stored pages; returns (word, vector).
+
+    Models are kept under the shared output folder (`<checkpoint folder>/out`
+    unless given), keyed by the page table's files, page limit and settings,
+    so the same training is never run twice.
+    """
+    out_dir = out_dir or f"{checkpoint_root(spark)}/out"
     return trainplans.train_on_stored_pages(
         spark, f"{tables_dir.rstrip('/')}/wiki_pages.parquet", n, out_dir, settings
     )
 
 
+def train_on_stored_pages(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """Train from the stored page table without reading any dump (a restarted run)."""
+    return train_embeddings(spark, tables_dir, n)
+
+
 def train_embeddings_multi_partition(
     spark: SparkSession, tables_dir: str, partitions: int = 4, iterations: int = 100
 ) -> DataFrame:

@@ -86,7 +86,7 @@ def train_only_mode(
     n_pages = corpusops.page_count(pages)
     n_docs = corpusops.corpus_count(pages, page_limit)
     n_words = vectors.agg(F.count(F.lit(1)).alias("n_words"))
-    return corpusops._one_row(n_pages, n_docs, n_words).select(
+    return corpusops.one_row(n_pages, n_docs, n_words).select(
         F.col("n_pages").cast("bigint"), F.col("n_docs").cast("bigint"), F.col("n_words").cast("bigint")
     )
 
