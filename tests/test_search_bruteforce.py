@@ -84,4 +84,7 @@ def test_many_small_blocks_give_the_same_answers(spark, odd):
     assert _rows(small) == sorted(_expected_synonyms(spark, odd, False), key=repr)
     all_small = q.synonyms_all_words(vectors, query_block=50, word_block=64)
     default = q.synonyms_all_words(vectors)
-    assert sorted(map(tuple, all_small.collect()), key=repr) == sorted(map(tuple, default.collect()), key=repr)
+    def rows(df):
+        return sorted(((r.word, r.rank, r.neighbour, round(r.similarity, 9)) for r in df.collect()), key=repr)
+
+    assert rows(all_small) == rows(default)

@@ -20,6 +20,7 @@ from wordspace.operators import expressions, neighbours
 from wordspace.operators.corpus import one_row
 from wordspace.operators.joins import DEFAULT_SALTS, salted_join
 from wordspace.schemas import NOT_FOUND, OK, PARSE_ERROR
+from wordspace.session import materialize
 
 DEFAULT_K = 5
 
@@ -161,8 +162,14 @@ def expression_outcomes(exprs: DataFrame, vectors: DataFrame, salts: int = DEFAU
 
 
 def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct queries and the outcome of each distinct expression.
+
+    The outcomes (one row per distinct expression) are used by several
+    branches of the answering plan, so they are checkpointed once instead of
+    being parsed and resolved again by each branch.
+    """
     q = distinct_queries(queries, "expr")
-    outcomes = expression_outcomes(q, vectors, salts)
+    outcomes = materialize(expression_outcomes(q, vectors, salts))
     return q, outcomes
 
 
