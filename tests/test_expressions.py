@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,11 +25,16 @@ INVALID = ["", "   ", "-king", "king +", "king man", "(king", "king)", "king)+(m
            "café", "king – man", "ｋｉｎｇ", "king​", "a--b", "a+-b", "(a)(b)", "a(b)"]
 
 
+def _key(e: str) -> str:
+    return "=" + e if len(e) <= 64 else "#" + hashlib.sha256(e.encode("utf-8")).hexdigest()
+
+
 def _parse(spark, exprs):
     df = spark.createDataFrame([(e,) for e in exprs], "expr string")
+    by_key = {_key(e): e for e in exprs}
     out: dict[str, list] = {}
     for r in expressions.parse_expressions(df).collect():
-        out.setdefault(r.expr, []).append(r)
+        out.setdefault(by_key[r.ekey], []).append(r)
     return out
 
 
@@ -39,7 +46,7 @@ def test_fixture_expressions(spark):
         assert [r.pos for r in rows] == list(range(1, len(terms) + 1))
         assert {r.status for r in rows} == {"ok"}
     for e in INVALID:
-        assert [(r.status, r.pos, r.word, r.sign) for r in got[e]] == [("parse_error", None, None, None)], repr(e)
+        assert [(r.status, r.pos, r.word, r.sign, r.detail) for r in got[e]] == [("parse_error", None, None, None, e)], repr(e)
 
 
 def _render(tree, rnd):

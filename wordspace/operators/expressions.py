@@ -24,7 +24,7 @@ expression with thousands of terms is one bounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordspace.schemas import OK, PARSE_ERROR
@@ -65,16 +65,38 @@ def _balanced(classes):
     return state["ok"] & (state["depth"] == 0)
 
 
+# Expressions up to this many characters are their own key; longer ones are
+# keyed by a SHA-256 digest, so rows per token stay small.
+INLINE_KEY_CHARS = 64
+
+
+def expression_key(expr) -> Column:
+    """A compact, exact key for an expression text (NULL stays NULL).
+
+    Short texts are kept as they are ("=" prefix), long ones replaced by
+    their SHA-256 digest ("#" prefix).  A term row then carries at most 65
+    characters of key instead of the whole, possibly very long, text.
+    """
+    e = F.col(expr) if isinstance(expr, str) else expr
+    return F.when(F.length(e) <= INLINE_KEY_CHARS, F.concat(F.lit("="), e)).otherwise(
+        F.concat(F.lit("#"), F.sha2(e, 256))
+    )
+
+
 def parse_expressions(exprs: DataFrame, expr_col: str = "expr") -> DataFrame:
     """Parse each distinct non-NULL expression of `exprs`.
 
-    Returns `(expr, status, pos, word, sign)`: one row per term (pos from 1,
-    in text order) for a valid expression with status "ok", and one row
-    with status "parse_error" and NULL pos, word and sign for an invalid one.
+    Returns `(ekey, status, pos, word, sign, detail)` keyed by
+    `expression_key`: one row per term (pos from 1, in text order) for a
+    valid expression with status "ok", and one row with status
+    "parse_error", NULL pos, word and sign, and the text as detail for an
+    invalid one.
     """
     distinct = exprs.select(F.col(expr_col).alias("expr")).where(F.col("expr").isNotNull()).distinct()
     tokenized = distinct.select(
-        "expr", F.regexp_extract_all("expr", F.lit(TOKEN_PATTERN), 0).alias("toks")
+        expression_key("expr").alias("ekey"),
+        "expr",
+        F.regexp_extract_all("expr", F.lit(TOKEN_PATTERN), 0).alias("toks"),
     ).withColumn("classes", F.transform("toks", _token_class))
     cls = F.array_join("classes", "")
     valid = (
@@ -88,18 +110,19 @@ def parse_expressions(exprs: DataFrame, expr_col: str = "expr") -> DataFrame:
     checked = tokenized.withColumn("valid", valid)
 
     errors = checked.where(~F.col("valid")).select(
-        "expr",
+        "ekey",
         F.lit(PARSE_ERROR).alias("status"),
         F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("word"),
         F.lit(None).cast("int").alias("sign"),
+        F.col("expr").alias("detail"),
     )
 
     rows = checked.where(F.col("valid")).select(
-        "expr", F.posexplode(F.arrays_zip("toks", "classes")).alias("i", "t")
-    ).select("expr", "i", F.col("t.toks").alias("tok"), F.col("t.classes").alias("cls"))
+        "ekey", F.posexplode(F.arrays_zip("toks", "classes")).alias("i", "t")
+    ).select("ekey", "i", F.col("t.toks").alias("tok"), F.col("t.classes").alias("cls"))
 
-    by_pos = Window.partitionBy("expr").orderBy("i")
+    by_pos = Window.partitionBy("ekey").orderBy("i")
     running = by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
         rows.withColumn("op", F.when(F.lag("tok").over(by_pos) == "-", -1).otherwise(1))
@@ -114,7 +137,7 @@ def parse_expressions(exprs: DataFrame, expr_col: str = "expr") -> DataFrame:
     )
     # Within one nesting level, "(" and ")" alternate in text order, so the
     # row before a ")" in (level, position) order is its own "(".
-    by_level = Window.partitionBy("expr").orderBy(F.col("level").asc_nulls_last(), "i")
+    by_level = Window.partitionBy("ekey").orderBy(F.col("level").asc_nulls_last(), "i")
     rows = rows.withColumn("open_op", F.lag("op").over(by_level)).withColumn(
         "negated",
         F.when((F.col("cls") == "(") & (F.col("op") == -1), 1)
@@ -126,11 +149,12 @@ def parse_expressions(exprs: DataFrame, expr_col: str = "expr") -> DataFrame:
         .withColumn("pos", F.sum(F.when(F.col("cls") == "w", 1).otherwise(0)).over(running))
         .where(F.col("cls") == "w")
         .select(
-            "expr",
+            "ekey",
             F.lit(OK).alias("status"),
             F.col("pos").cast("int").alias("pos"),
             F.col("tok").alias("word"),
             (F.col("op") * F.when(F.col("minus_groups") % 2 == 1, -1).otherwise(1)).cast("int").alias("sign"),
+            F.lit(None).cast("string").alias("detail"),
         )
     )
     return terms.unionByName(errors)

@@ -120,47 +120,50 @@ def attach_vectors(terms: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SA
     """Add each term's vector (NULL when the word is unknown).
 
     Words are looked up once per distinct word; the join back is salted by
-    (expr, pos), so a word used in many expressions stays balanced.
+    (ekey, pos), so a word used in many expressions stays balanced.
     """
     hits = found_words(terms, vectors)
-    spread = terms.withColumn("_spread", F.xxhash64("expr", "pos"))
+    spread = terms.withColumn("_spread", F.xxhash64("ekey", "pos"))
     return salted_join(spread, hits, ["word"], "_spread", "left", salts).drop("_spread")
 
 
 def expression_outcomes(exprs: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Per distinct non-NULL expression: status, detail, terms and query vector.
+    """Per distinct non-NULL expression of `exprs.expr`: status, detail, terms, vector.
 
-    Returns (expr, status, detail, terms array<struct<pos,sign,word,vector>>,
-    vector array<double>).  status is 'parse_error' (detail: the input),
-    'not_found' (detail: the first unknown term in text order) or 'ok'
-    (vector: the signed sum of the term vectors, in doubles, not normalised).
+    Returns (ekey, status, detail, terms array<struct<pos,sign,word,vector>>,
+    vector array<double>), keyed by `expressions.expression_key`.  status is
+    'parse_error' (detail: the input), 'not_found' (detail: the first unknown
+    term in text order) or 'ok' (vector: the signed sum of the term vectors,
+    in doubles, not normalised).
     """
     parsed = expressions.parse_expressions(exprs, "expr")
     errors = parsed.where(F.col("status") == PARSE_ERROR).select(
-        "expr",
+        "ekey",
         F.lit(PARSE_ERROR).alias("status"),
-        F.col("expr").alias("detail"),
+        "detail",
         F.lit(None).cast("array<struct<pos:int,sign:int,word:string,vector:array<float>>>").alias("terms"),
         F.lit(None).cast("array<double>").alias("vector"),
     )
     terms = attach_vectors(parsed.where(F.col("status") == OK), vectors, salts)
-    grouped = terms.groupBy("expr").agg(
+    grouped = terms.groupBy("ekey").agg(
         F.min(F.when(F.col("vector").isNull(), F.struct("pos", "word"))).getField("word").alias("missing"),
         F.collect_list(F.struct("pos", "sign", "word", "vector")).alias("terms"),
     )
     resolved = grouped.select(
-        "expr",
+        "ekey",
         F.when(F.col("missing").isNull(), F.lit(OK)).otherwise(F.lit(NOT_FOUND)).alias("status"),
         F.col("missing").alias("detail"),
         F.array_sort("terms").alias("terms"),
-        F.when(
-            F.col("missing").isNull(),
-            vec.signed_sum(F.transform("terms", lambda t: F.struct(t["pos"], t["sign"], t["vector"].alias("vector")))),
-        ).alias("vector"),
+        F.when(F.col("missing").isNull(), vec.signed_sum("terms")).alias("vector"),
     )
     return resolved.unionByName(errors)
 
 
+def keyed_queries(queries: DataFrame) -> DataFrame:
+    """Distinct expression queries with the key of their expression."""
+    return distinct_queries(queries, "expr").withColumn("ekey", expressions.expression_key("expr"))
+
+
 def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
     """Distinct queries and the outcome of each distinct expression.
 
@@ -168,7 +171,7 @@ def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> tuple[
     branches of the answering plan, so they are checkpointed once instead of
     being parsed and resolved again by each branch.
     """
-    q = distinct_queries(queries, "expr")
+    q = keyed_queries(queries)
     outcomes = materialize(expression_outcomes(q, vectors, salts))
     return q, outcomes
 
@@ -177,9 +180,9 @@ def resolve_terms(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_S
     """(query_id, pos, word, sign, vector, missing_word) per term of valid expressions."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
     per_expr = outcomes.where(F.col("status") != PARSE_ERROR).select(
-        "expr", F.col("detail").alias("missing_word"), arrays.explode("terms").alias("t")
+        "ekey", F.col("detail").alias("missing_word"), arrays.explode("terms").alias("t")
     )
-    return salted_join(q, per_expr, ["expr"], "query_id", "inner", salts).select(
+    return salted_join(q, per_expr, ["ekey"], "query_id", "inner", salts).select(
         "query_id",
         F.col("t.pos").cast("int").alias("pos"),
         F.col("t.word").alias("word"),
@@ -192,22 +195,22 @@ def resolve_terms(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_S
 def compose_vectors(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(query_id, vector) for each query whose expression is valid and fully known."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
-    ok = outcomes.where(F.col("status") == OK).select("expr", "vector")
-    return salted_join(q, ok, ["expr"], "query_id", "inner", salts).select("query_id", "vector")
+    ok = outcomes.where(F.col("status") == OK).select("ekey", "vector")
+    return salted_join(q, ok, ["ekey"], "query_id", "inner", salts).select("query_id", "vector")
 
 
 def term_similarity(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(query_id, pos, word, similarity): cosine of the query vector with each of its terms."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
     per_expr = outcomes.where(F.col("status") == OK).select(
-        "expr", arrays.explode("terms").alias("t"), F.col("vector").alias("qv")
+        "ekey", arrays.explode("terms").alias("t"), F.col("vector").alias("qv")
     ).select(
-        "expr",
+        "ekey",
         F.col("t.pos").cast("int").alias("pos"),
         F.col("t.word").alias("word"),
         vec.cosine("qv", F.col("t.vector")).alias("similarity"),
     )
-    return salted_join(q, per_expr, ["expr"], "query_id", "inner", salts).select(
+    return salted_join(q, per_expr, ["ekey"], "query_id", "inner", salts).select(
         "query_id", "pos", "word", "similarity"
     )
 
@@ -220,18 +223,18 @@ def analogy_answers(
     search_fn=neighbours.top_k,
     **search,
 ) -> DataFrame:
-    """Per-expression answer rows: (expr, status, detail, rank, neighbour, similarity)."""
+    """Per-expression answer rows: (ekey, status, detail, rank, neighbour, similarity)."""
     ok = outcomes.where(F.col("status") == OK)
     if skip_best:
         search = dict(search, skip_best=True)
-    ranked = search_fn(ok.select(F.col("expr").alias("qkey"), "vector"), vectors, k, **search)
-    answered = ok.select("expr", "status", "detail").join(
-        ranked.select(F.col("qkey").alias("expr"), "rank", F.col("word").alias("neighbour"), "similarity"),
-        "expr",
+    ranked = search_fn(ok.select(F.col("ekey").alias("qkey"), "vector"), vectors, k, **search)
+    answered = ok.select("ekey", "status", "detail").join(
+        ranked.select(F.col("qkey").alias("ekey"), "rank", F.col("word").alias("neighbour"), "similarity"),
+        "ekey",
         "left",
     )
     failed = outcomes.where(F.col("status") != OK).select(
-        "expr",
+        "ekey",
         "status",
         "detail",
         F.lit(None).cast("int").alias("rank"),
@@ -260,7 +263,8 @@ def analogies(
     """
     q, outcomes = _with_outcomes(queries, vectors, salts)
     answers = analogy_answers(outcomes, vectors, k, skip_best, search_fn, **search)
-    joined = salted_join(q.where(F.col("expr").isNotNull()), answers, ["expr"], "query_id", "left", salts)
+    known = q.where(F.col("expr").isNotNull()).select("query_id", "ekey")
+    joined = salted_join(known, answers, ["ekey"], "query_id", "left", salts).drop("ekey")
     null_exprs = q.where(F.col("expr").isNull()).select(
         "query_id",
         F.lit(PARSE_ERROR).alias("status"),
@@ -269,7 +273,7 @@ def analogies(
         F.lit(None).cast("string").alias("neighbour"),
         F.lit(None).cast("double").alias("similarity"),
     )
-    return _neighbour_rows(joined.drop("expr").unionByName(null_exprs))
+    return _neighbour_rows(joined.unionByName(null_exprs))
 
 
 def nearest_words(
@@ -278,10 +282,10 @@ def nearest_words(
     """(query_id, rank, word, similarity): top k words for each answerable expression."""
     q, outcomes = _with_outcomes(queries, vectors, salts)
     ok = outcomes.where(F.col("status") == OK)
-    ranked = neighbours.top_k(ok.select(F.col("expr").alias("qkey"), "vector"), vectors, k, **search)
-    per_expr = ranked.select(F.col("qkey").alias("expr"), "rank", "word", "similarity")
+    ranked = neighbours.top_k(ok.select(F.col("ekey").alias("qkey"), "vector"), vectors, k, **search)
+    per_expr = ranked.select(F.col("qkey").alias("ekey"), "rank", "word", "similarity")
     return salted_join(
-        q.where(F.col("expr").isNotNull()), per_expr, ["expr"], "query_id", "inner", salts
+        q.where(F.col("expr").isNotNull()).select("query_id", "ekey"), per_expr, ["ekey"], "query_id", "inner", salts
     ).select("query_id", "rank", "word", "similarity")
 
 
@@ -305,9 +309,14 @@ def synonym_status_counts(word_queries: DataFrame, vectors: DataFrame) -> DataFr
 
 def analogy_status_counts(expr_queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(expr, status, detail, n): distinct queries per expression, with its outcome."""
-    per_expr = distinct_queries(expr_queries, "expr").groupBy("expr").agg(F.count(F.lit(1)).alias("n"))
-    outcomes = expression_outcomes(per_expr, vectors, salts).select("expr", "status", "detail")
-    known = per_expr.where(F.col("expr").isNotNull()).join(outcomes, "expr", "left")
+    per_expr = (
+        distinct_queries(expr_queries, "expr")
+        .groupBy("expr")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("ekey", expressions.expression_key("expr"))
+    )
+    outcomes = expression_outcomes(per_expr, vectors, salts).select("ekey", "status", "detail")
+    known = per_expr.where(F.col("expr").isNotNull()).join(outcomes, "ekey", "left")
     nulls = per_expr.where(F.col("expr").isNull()).select(
         "expr", F.lit(PARSE_ERROR).alias("status"), F.lit(None).cast("string").alias("detail"), "n"
     )

@@ -241,13 +241,13 @@ def synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 def expression_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wordspace.operators import expressions
 
-    qs = q.distinct_queries(_expr_queries(spark, tables_dir), "expr")
+    qs = q.keyed_queries(_expr_queries(spark, tables_dir))
     parsed = expressions.parse_expressions(qs, "expr")
     from pyspark.sql import functions as F
 
     from wordspace.operators.joins import salted_join
 
-    known = salted_join(qs.where(F.col("expr").isNotNull()), parsed, ["expr"], "query_id", "inner")
+    known = salted_join(qs.where(F.col("expr").isNotNull()), parsed, ["ekey"], "query_id", "inner")
     nulls = qs.where(F.col("expr").isNull()).select(
         "query_id",
         F.lit("parse_error").alias("status"),
