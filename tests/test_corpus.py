@@ -76,3 +76,13 @@ def test_doc_token_stats(spark):
     df = spark.createDataFrame([(1, "a  b\tc \n"), (1, "a  b\tc \n"), (2, "")], "doc_id long, text string")
     got = {r.doc_id: (r.n_tokens, r.n_empty, r.n_whitespace) for r in tokenops.doc_token_stats(tokenops.tokenize(df)).collect()}
     assert got == {1: (4, 1, 2), 2: (1, 1, 0)}
+
+
+def test_vocabulary_coverage_matches_python(spark, sf001):
+    counts = {r.word: r.n for r in jobs.token_counts(spark, sf001).collect()}
+    total = sum(counts.values())
+    got = {r.min_count: (r.n_words, r.n_tokens_covered, r.coverage) for r in jobs.vocabulary_coverage(spark, sf001).collect()}
+    for m in range(1, 21):
+        kept = [n for n in counts.values() if n >= m]
+        assert got[m][0] == len(kept) and got[m][1] == sum(kept)
+        assert abs(got[m][2] - sum(kept) / total) < 1e-12

@@ -81,6 +81,37 @@ def vocabulary_by_min_count(tokens: DataFrame, max_min_count: int = 20) -> DataF
     )
 
 
+def vocabulary_coverage(tokens: DataFrame, max_min_count: int = 20) -> DataFrame:
+    """For each minimum count 1..max: words kept, tokens they cover, and the share.
+
+    Coverage is the fraction of all corpus tokens (repeats counted) whose
+    word a model trained with that minimum count would hold.  Like
+    `vocabulary_by_min_count`, one pass folds the token counts into a
+    histogram of at most `max_min_count` rows whose suffix sums answer it.
+    """
+    spark = tokens.sparkSession
+    counts = token_counts(tokens)
+    hist = counts.groupBy(F.least(F.col("n"), F.lit(max_min_count)).cast("int").alias("min_count")).agg(
+        F.count(F.lit(1)).alias("h_words"), F.sum("n").alias("h_tokens")
+    )
+    grid = spark.range(1, max_min_count + 1).select(F.col("id").cast("int").alias("min_count"))
+    suffix = Window.orderBy(F.col("min_count").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    table = grid.join(hist, "min_count", "left").select(
+        "min_count",
+        F.sum(F.coalesce("h_words", F.lit(0))).over(suffix).cast("bigint").alias("n_words"),
+        F.sum(F.coalesce("h_tokens", F.lit(0))).over(suffix).cast("bigint").alias("n_tokens_covered"),
+    )
+    # Every token occurs at least once, so the tokens covered at minimum
+    # count 1 are all tokens; the window spans the table's 20 rows.
+    total = F.max("n_tokens_covered").over(Window.partitionBy(F.lit(1)))
+    return table.select(
+        "min_count",
+        "n_words",
+        "n_tokens_covered",
+        F.coalesce(F.try_divide(F.col("n_tokens_covered"), total), F.lit(0.0)).cast("double").alias("coverage"),
+    )
+
+
 def doc_token_stats(tokens: DataFrame) -> DataFrame:
     """Per distinct document: tokens, empty tokens, tokens with inner whitespace."""
     return tokens.select(

@@ -156,6 +156,11 @@ def vocabulary_by_min_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenops.vocabulary_by_min_count(_stripped_tokens(spark, tables_dir))
 
 
+def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of corpus tokens a model holds, for minimum counts 1 to 20."""
+    return tokenops.vocabulary_coverage(_stripped_tokens(spark, tables_dir))
+
+
 def doc_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenops.doc_token_stats(_stripped_tokens(spark, tables_dir))
 

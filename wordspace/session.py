@@ -27,6 +27,8 @@ def get_session(master: str | None = None, app: str = "wordspace", **conf) -> Sp
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Remove checkpoint files once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update({k: str(v) for k, v in conf.items()})
     for key, value in defaults.items():
