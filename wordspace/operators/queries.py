@@ -26,8 +26,13 @@ DEFAULT_K = 5
 
 
 def distinct_queries(queries: DataFrame, column: str) -> DataFrame:
-    """One row per query_id (repeated deliveries are identical copies)."""
-    return queries.select("query_id", column).dropDuplicates(["query_id"])
+    """One row per query_id.
+
+    Repeated deliveries of a query are identical copies, so a plain
+    `distinct` over (query_id, column) keeps one of each; it runs as a hash
+    aggregation with a map-side partial step.
+    """
+    return queries.select("query_id", column).distinct()
 
 
 def found_words(words: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def found_words(words: DataFrame, vectors: DataFrame) -> DataFrame:
 def lookup_words(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(query_id, word, status, vector) for each distinct query_id."""
     q = distinct_queries(queries, "word")
-    hits = found_words(q, vectors)
+    hits = found_words(queries, vectors)
     joined = salted_join(q, hits, ["word"], "query_id", "left", salts)
     return joined.select(
         "query_id",
@@ -77,7 +82,7 @@ def synonyms(
     words give one 'not_found' row with the word as detail.
     """
     q = distinct_queries(queries, "word")
-    hits = found_words(q, vectors)
+    hits = found_words(queries, vectors)
     if skip_best:
         search = dict(search, skip_best=True)
     ranked = search_fn(
