@@ -86,3 +86,9 @@ def test_vocabulary_coverage_matches_python(spark, sf001):
         kept = [n for n in counts.values() if n >= m]
         assert got[m][0] == len(kept) and got[m][1] == sum(kept)
         assert abs(got[m][2] - sum(kept) / total) < 1e-12
+
+
+def test_pages_validate_counts_repeats_exactly(spark, odd):
+    pages = spark.read.parquet(f"{odd}/wiki_pages.parquet")
+    want = pages.count() - pages.dropDuplicates().count()
+    assert jobs.pages_validate(spark, odd).first().n_repeated == want

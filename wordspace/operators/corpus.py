@@ -153,7 +153,10 @@ def pages_validate(pages: DataFrame) -> DataFrame:
         ).alias("n_no_text"),
         F.count("redirect").alias("n_redirect"),
     )
-    distinct_rows = pages.dropDuplicates().agg(F.count(F.lit(1)).alias("n_distinct"))
+    # Rows are compared by a SHA-256 fingerprint of their full JSON form, so
+    # the de-duplication shuffles 64 characters per row instead of whole pages.
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns])), 256)
+    distinct_rows = pages.select(fingerprint.alias("fp")).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
     return one_row(counts, distinct_rows).select(
         "n_rows",
         "n_corrupt",
