@@ -12,12 +12,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordspace.operators import approx, corpus as corpusops, queries as q, tokens as tokenops
+from wordspace.operators import approx, corpus as corpusops, expressions, queries as q, tokens as tokenops
+from wordspace.operators.joins import salted_join
 from wordspace.operators.training import TrainSettings
 from wordspace.plans import training as trainplans
 from wordspace.session import checkpoint_root, new_work_dir, read_table
 from wordspace.sources import models, pages as pagesrc
+from wordspace.streaming import jobs as sj
 
 # Page limit of the original job's documented example run.
 DEFAULT_PAGE_LIMIT = 1000
@@ -244,14 +247,9 @@ def synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 
 
 def expression_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wordspace.operators import expressions
-
+    """Signed terms of every distinct expression query; malformed ones flagged."""
     qs = q.keyed_queries(_expr_queries(spark, tables_dir))
     parsed = expressions.parse_expressions(qs, "expr")
-    from pyspark.sql import functions as F
-
-    from wordspace.operators.joins import salted_join
-
     known = salted_join(qs.where(F.col("expr").isNotNull()), parsed, ["ekey"], "query_id", "inner")
     nulls = qs.where(F.col("expr").isNull()).select(
         "query_id",
@@ -322,25 +320,20 @@ def _stream_dir(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 
 
+
 def synonyms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the word-query log read as a stream (runs until caught up)."""
-    from wordspace.streaming import jobs as sj
-
     path = f"{tables_dir.rstrip('/')}/word_queries.parquet"
     return sj.synonyms_stream(spark, path, _vectors(spark, tables_dir), _stream_dir(spark, "synonyms-stream"))
 
 
 def analogies_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the expression log read as a stream (runs until caught up)."""
-    from wordspace.streaming import jobs as sj
-
     path = f"{tables_dir.rstrip('/')}/expr_queries.parquet"
     return sj.analogies_stream(spark, path, _vectors(spark, tables_dir), _stream_dir(spark, "analogies-stream"))
 
 
 def query_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wordspace.streaming import jobs as sj
-
     base = tables_dir.rstrip("/")
     return sj.query_status_stream(
         spark, f"{base}/word_queries.parquet", f"{base}/expr_queries.parquet",
@@ -349,8 +342,6 @@ def query_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wordspace.streaming import jobs as sj
-
     base = tables_dir.rstrip("/")
     return sj.unknown_words_stream(
         spark, f"{base}/word_queries.parquet", f"{base}/expr_queries.parquet",
@@ -359,8 +350,6 @@ def unknown_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wordspace.streaming import jobs as sj
-
     return sj.tokenize_stream(
         spark, f"{tables_dir.rstrip('/')}/wiki_pages.parquet", _stream_dir(spark, "tokenize-stream")
     )
