@@ -88,3 +88,9 @@ def test_many_small_blocks_give_the_same_answers(spark, odd):
         return sorted(((r.word, r.rank, r.neighbour, round(r.similarity, 9)) for r in df.collect()), key=repr)
 
     assert rows(all_small) == rows(default)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_synonyms_from_table_equal_synonyms(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert _rows(jobs.synonyms_from_table(spark, tables)) == _rows(jobs.synonyms(spark, tables))

@@ -118,6 +118,27 @@ def synonyms_all_words(vectors: DataFrame, k: int = DEFAULT_K, **search) -> Data
     return ranked.select(F.col("qkey").alias("word"), "rank", F.col("word").alias("neighbour"), "similarity")
 
 
+def synonyms_from_table(
+    queries: DataFrame, neighbour_table: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Answer synonym queries from a stored `synonyms_all_words` table.
+
+    The table (word, rank, neighbour, similarity) is computed once per
+    model; each query log is then answered by joins only, with the same
+    rows `synonyms` gives for the table's k.
+    """
+    q = distinct_queries(queries, "word")
+    known = found_words(queries, vectors).select("word", F.lit(True).alias("known"))
+    answers = known.join(neighbour_table.select("word", "rank", "neighbour", "similarity"), "word", "left")
+    joined = salted_join(q, answers, ["word"], "query_id", "left", salts)
+    is_known = F.col("known").isNotNull()
+    return _neighbour_rows(
+        joined.withColumn("status", F.when(is_known, F.lit(OK)).otherwise(F.lit(NOT_FOUND))).withColumn(
+            "detail", F.when(is_known, F.lit(None).cast("string")).otherwise(F.col("word"))
+        )
+    )
+
+
 # ---------------------------------------------------------------- analogies
 
 

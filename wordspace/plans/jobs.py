@@ -246,6 +246,14 @@ def synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return q.synonyms_all_words(_vectors(spark, tables_dir), k)
 
 
+def synonyms_from_table(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Store every word's k nearest words once, then answer the log by joins."""
+    target = new_work_dir(spark, "neighbours")
+    q.synonyms_all_words(_vectors(spark, tables_dir), k).write.mode("errorifexists").parquet(target)
+    table = spark.read.schema("word string, rank int, neighbour string, similarity double").parquet(target)
+    return q.synonyms_from_table(_word_queries(spark, tables_dir), table, _vectors(spark, tables_dir))
+
+
 def expression_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed terms of every distinct expression query; malformed ones flagged."""
     qs = q.keyed_queries(_expr_queries(spark, tables_dir))
