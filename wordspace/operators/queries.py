@@ -162,7 +162,9 @@ def expression_outcomes(exprs: DataFrame, vectors: DataFrame, salts: int = DEFAU
     term in text order) or 'ok' (vector: the signed sum of the term vectors,
     in doubles, not normalised).
     """
-    parsed = expressions.parse_expressions(exprs, "expr")
+    # Parsed once: the error rows, the terms and the words to look up all
+    # read it.
+    parsed = materialize(expressions.parse_expressions(exprs, "expr"))
     errors = parsed.where(F.col("status") == PARSE_ERROR).select(
         "ekey",
         F.lit(PARSE_ERROR).alias("status"),
