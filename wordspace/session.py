@@ -40,8 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads `spark.checkpoint.dir` (or the context's checkpoint folder).  Only
-    when neither is set, as in local runs and tests, a temporary folder is
-    created and registered as the checkpoint folder.
+    when neither is set and the session runs in local mode, as in tests, a
+    temporary folder is created and registered as the checkpoint folder; on a
+    cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -49,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors "
+                "(for example on HDFS or an object store)"
+            )
         root = tempfile.mkdtemp(prefix="wordspace-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
