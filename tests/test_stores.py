@@ -82,3 +82,22 @@ def test_ingest_writes_pages_and_quarantine(spark, dump_file, scratch):
     assert pagesrc.read_quarantine(spark, scratch).where(F.col("page_no") == 8).count() == 1
     with pytest.raises(FileExistsError):
         pagesrc.ingest_dump(spark, dump_file, scratch)
+
+
+def test_synonyms_agree_with_spark_ml_model(spark, sf001, scratch):
+    from wordspace.operators import queries as q
+
+    vectors = spark.read.parquet(f"{sf001}/word_vectors.parquet").select("word", "vector")
+    models.save_vectors(vectors, scratch)
+    model = models.load_model(scratch)
+    words = [r.word for r in vectors.orderBy("word").limit(40).collect()]
+    asked = spark.createDataFrame(list(enumerate(words)), "query_id long, word string")
+    ours: dict[int, list] = {}
+    for r in q.synonyms(asked, models.load_vectors(spark, scratch)).collect():
+        ours.setdefault(r.query_id, []).append((r.rank, r.word, r.similarity))
+    for qid, word in enumerate(words):
+        theirs = model.findSynonymsArray(word, 5)
+        mine = [s for _, _, s in sorted(ours[qid])]
+        # Spark ML scores in single precision.
+        assert mine == pytest.approx([s for _, s in theirs], abs=1e-5)
+        assert {w for _, w, s in ours[qid] if s < mine[-1] - 1e-5} <= {w for w, _ in theirs}
