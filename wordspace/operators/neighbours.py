@@ -38,8 +38,8 @@ RANKED_DDL = "qkey string, rank int, word string, similarity double"
 # Block sizes: each query vector is copied to every word block and each word
 # vector to every query block, so the shuffle is about
 # queries x words x dim x (1/DEFAULT_WORD_BLOCK + 1/DEFAULT_QUERY_BLOCK) values.
-DEFAULT_QUERY_BLOCK = 4096
-DEFAULT_WORD_BLOCK = 16384
+DEFAULT_QUERY_BLOCK = 8192
+DEFAULT_WORD_BLOCK = 32768
 # Largest similarity matrix (queries x words) held at once in a task.
 CHUNK_CELLS = 4_000_000
 # Extra winners kept per block, so that rounding differences between the
