@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used only to check the Spark jobs.
+"""Plain-Python versions of the jobs' rules, used only to check the Spark jobs.
 
 They are deliberately naive: a recursive-descent parser that builds the
 expression tree, tree evaluation in float32/float64, and brute-force
@@ -113,7 +113,7 @@ def rank(words: list[str], sims: np.ndarray, k: int, exclude: str | None = None,
 
 
 def java_split_tokens(text: str | None) -> list[str] | None:
-    """Tokens as the original job made them: lower, strip symbols, split(" ")."""
+    """Tokens by the trainer's rules: lower, strip symbols, split(" ")."""
     if text is None:
         return None
     clean = re.sub(r"[^a-z0-9 \t\n\x0b\f\r]", "", text.lower())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from wordspace.operators import corpus, tokens as tokenops
 from wordspace.plans import jobs
 

@@ -7,7 +7,7 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from wordspace.operators import expressions
 
 VALID = {

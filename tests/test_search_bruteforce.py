@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from wordspace.plans import jobs
 
 

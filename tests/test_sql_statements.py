@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from wordspace.plans import jobs
-from wordspace.plans import reference_sql as sql
+from wordspace.plans import sql_statements as sql
 
 CASES = [
     ("revision_text", sql.REVISION_TEXT_SQL),

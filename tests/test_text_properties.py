@@ -8,7 +8,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests import reference_impl as ref
+from tests import plain_python as ref
 from wordspace.functions import markup
 from wordspace.operators import tokens as tokenops
 
@@ -33,7 +33,7 @@ def python_strip(text: str) -> str:
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(texts, min_size=40, max_size=40))
-def test_tokens_match_reference(spark, batch):
+def test_tokens_match_plain_python(spark, batch):
     df = spark.createDataFrame(list(enumerate(batch)), "doc_id long, text string")
     got = {r.doc_id: r.tokens for r in tokenops.tokenize(df).collect()}
     for i, t in enumerate(batch):

@@ -1,6 +1,6 @@
 """Column functions that turn plain text into the trainer's tokens.
 
-The trainer sees text the way the original job prepared it: lower-cased,
+Text is prepared for the trainer in three steps: lower-cased,
 every character other than ASCII letters, digits and whitespace deleted (not
 replaced), then split at every single space with trailing empty strings
 dropped.  So doubled or leading spaces give empty tokens, and newlines and

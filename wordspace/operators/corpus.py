@@ -2,7 +2,7 @@
 markup stripping, and the counts and audits around them.
 
 A corpus is a DataFrame `(doc_id bigint, text string)`.  Repeated pages stay
-repeated: the trainer sees every stored row, as the original job did.
+repeated: the trainer sees every stored row.
 """
 
 from __future__ import annotations

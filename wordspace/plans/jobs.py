@@ -22,7 +22,7 @@ from wordspace.session import checkpoint_root, new_work_dir, read_table
 from wordspace.sources import models, pages as pagesrc
 from wordspace.streaming import jobs as sj
 
-# Page limit of the original job's documented example run.
+# Default page limit of the jobs that take one: a quick first model.
 DEFAULT_PAGE_LIMIT = 1000
 
 log = logging.getLogger(__name__)
