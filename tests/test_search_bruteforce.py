@@ -94,3 +94,15 @@ def test_many_small_blocks_give_the_same_answers(spark, odd):
 def test_synonyms_from_table_equal_synonyms(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert _rows(jobs.synonyms_from_table(spark, tables)) == _rows(jobs.synonyms(spark, tables))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_statuses_agree_with_full_outcomes(spark, request, folder):
+    from wordspace.operators import queries as q
+
+    tables = request.getfixturevalue(folder)
+    exprs = q.keyed_queries(spark.read.parquet(f"{tables}/expr_queries.parquet"))
+    vectors = spark.read.parquet(f"{tables}/word_vectors.parquet")
+    light = sorted(map(tuple, q.expression_statuses(exprs, vectors).collect()), key=repr)
+    full = sorted(map(tuple, q.expression_outcomes(exprs, vectors).select("ekey", "status", "detail").collect()), key=repr)
+    assert light == full

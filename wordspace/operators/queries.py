@@ -187,6 +187,35 @@ def expression_outcomes(exprs: DataFrame, vectors: DataFrame, salts: int = DEFAU
     return resolved.unionByName(errors)
 
 
+def expression_statuses(exprs: DataFrame, vocabulary: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """(ekey, status, detail) per distinct expression, without any vectors.
+
+    Only the vocabulary's words are looked up, so status counts never move
+    vectors around.
+    """
+    parsed = materialize(expressions.parse_expressions(exprs, "expr"))
+    errors = parsed.where(F.col("status") == PARSE_ERROR).select("ekey", "status", "detail")
+    terms = parsed.where(F.col("status") == OK)
+    known = terms.select("word").distinct().join(vocabulary.select("word").distinct(), "word", "inner")
+    flagged = salted_join(
+        terms.withColumn("_spread", F.xxhash64("ekey", "pos")),
+        known.withColumn("known", F.lit(True)),
+        ["word"],
+        "_spread",
+        "left",
+        salts,
+    )
+    missing = flagged.groupBy("ekey").agg(
+        F.min(F.when(F.col("known").isNull(), F.struct("pos", "word"))).getField("word").alias("detail")
+    )
+    resolved = missing.select(
+        "ekey",
+        F.when(F.col("detail").isNull(), F.lit(OK)).otherwise(F.lit(NOT_FOUND)).alias("status"),
+        "detail",
+    )
+    return resolved.unionByName(errors)
+
+
 def keyed_queries(queries: DataFrame) -> DataFrame:
     """Distinct expression queries with the key of their expression."""
     return distinct_queries(queries, "expr").withColumn("ekey", expressions.expression_key("expr"))
@@ -343,7 +372,7 @@ def analogy_status_counts(expr_queries: DataFrame, vectors: DataFrame, salts: in
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("ekey", expressions.expression_key("expr"))
     )
-    outcomes = expression_outcomes(per_expr, vectors, salts).select("ekey", "status", "detail")
+    outcomes = expression_statuses(per_expr, vectors, salts)
     known = per_expr.where(F.col("expr").isNotNull()).join(outcomes, "ekey", "left")
     nulls = per_expr.where(F.col("expr").isNull()).select(
         "expr", F.lit(PARSE_ERROR).alias("status"), F.lit(None).cast("string").alias("detail"), "n"
