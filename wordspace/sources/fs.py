@@ -81,3 +81,23 @@ def delete_own(spark: SparkSession, path: str) -> None:
     jpath, fs = _path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def tail(spark: SparkSession, path: str, size: int, n: int = 16) -> bytes:
+    """The last `n` bytes of a file of `size` bytes (fewer if it is shorter)."""
+    n = min(n, size)
+    if n <= 0:
+        return b""
+    jpath, fs = _path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        stream.seek(size - n)
+        out = bytearray()
+        for _ in range(n):
+            b = stream.read()
+            if b < 0:
+                break
+            out.append(b)
+    finally:
+        stream.close()
+    return bytes(out)
