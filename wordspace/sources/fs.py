@@ -76,13 +76,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
-    jpath, fs = _path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def tail(spark: SparkSession, path: str, size: int, n: int = 16) -> bytes:
     """The last `n` bytes of a file of `size` bytes (fewer if it is shorter)."""
     n = min(n, size)
