@@ -77,3 +77,14 @@ def test_lowercase_laws(spark):
 def test_count_occurrences(spark, needle, text_value, want):
     df = spark.createDataFrame([(text_value,)], "t string")
     assert df.select(text.count_occurrences("t", needle).alias("n")).first().n == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_lowercase_whole_table_matches_python(spark, request, folder):
+    from wordspace.plans import jobs
+
+    tables = request.getfixturevalue(folder)
+    got = sorted((r.doc_id, r.text) for r in jobs.lowercase(spark, tables).collect())
+    pages = spark.read.parquet(f"{tables}/wiki_pages.parquet").select("id", "revision.text").collect()
+    want = sorted((r.id, r.text.lower()) for r in pages if r.text is not None)
+    assert got == want
