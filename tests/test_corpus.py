@@ -92,3 +92,17 @@ def test_pages_validate_counts_repeats_exactly(spark, odd):
     pages = spark.read.parquet(f"{odd}/wiki_pages.parquet")
     want = pages.count() - pages.dropDuplicates().count()
     assert jobs.pages_validate(spark, odd).first().n_repeated == want
+
+
+@pytest.mark.parametrize("n", [1, 100, 391])
+def test_page_limit_on_real_pages_matches_sql(spark, odd, n):
+    import duckdb
+
+    want = sorted(
+        duckdb.sql(
+            f"SELECT id, revision.text FROM read_parquet('{odd}/wiki_pages.parquet') "
+            f"WHERE revision.text IS NOT NULL ORDER BY id LIMIT {n}"
+        ).fetchall()
+    )
+    got = sorted((r.doc_id, r.text) for r in jobs.page_limit(spark, odd, n).collect())
+    assert got == want
