@@ -75,3 +75,14 @@ def test_train_only_mode_counts(spark, tmp_path, scratch):
     _write_dump(dump, 30)
     row = trainplans.train_only_mode(spark, dump, 25, 1, scratch, TrainSettings(vector_size=8)).first()
     assert (row.n_pages, row.n_docs, row.n_words) == (30, 25, 12)
+
+
+def test_trained_words_are_exactly_the_vocabulary(spark, data_root, scratch):
+    from wordspace.plans import jobs
+
+    tables = str(data_root / "sf0.001")
+    vectors = jobs.train_embeddings(spark, tables, None, TrainSettings(vector_size=8, iterations=1), out_dir=scratch)
+    words = {r.word for r in vectors.collect()}
+    assert words == {r.word for r in jobs.vocabulary(spark, tables).collect()}
+    assert "" in words
+    assert all(len(r.vector) == 8 for r in vectors.collect())
