@@ -106,3 +106,9 @@ def test_page_limit_on_real_pages_matches_sql(spark, odd, n):
     )
     got = sorted((r.doc_id, r.text) for r in jobs.page_limit(spark, odd, n).collect())
     assert got == want
+
+
+def test_take_copies_is_exact_across_partitions(spark):
+    copies = spark.range(0, 10_000, numPartitions=7).select(F.lit(5).alias("doc_id"), F.lit("same").alias("text"))
+    for m in [0, 1, 1234, 9_999, 10_000, 20_000]:
+        assert corpus.take_copies(copies, m).count() == min(m, 10_000)

@@ -7,7 +7,7 @@ repeated: the trainer sees every stored row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordspace.functions import markup, text as textfn
@@ -88,10 +88,36 @@ def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> Da
     cutoff = band.first()[0]
     below = ids.where(F.col("doc_id") < cutoff).count()
     return corpus.where(F.col("doc_id") < cutoff).unionByName(
-        corpus.where(F.col("doc_id") == cutoff).limit(n - below)
+        take_copies(corpus.where(F.col("doc_id") == cutoff), n - below)
     )
 
 
+def take_copies(copies: DataFrame, m: int) -> DataFrame:
+    """Any `m` rows of a set of identical copies, without gathering them.
+
+    Each partition counts its copies (one small row per partition); a
+    running total over those counts gives each partition its quota, and the
+    partition keeps its first rows up to it.  Partition ids and row ids are
+    stable for a given input, so a retried task keeps the same rows.
+    """
+    if m <= 0:
+        return copies.limit(0)
+    tagged = copies.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_row", F.monotonically_increasing_id()
+    )
+    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    quotas = per_part.select(
+        "_part",
+        "_first",
+        F.greatest(
+            F.lit(0), F.least(F.col("_n"), F.lit(m) - F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        ).alias("_quota"),
+    )
+    kept = tagged.join(F.broadcast(quotas), "_part").where(F.col("_row") - F.col("_first") < F.col("_quota"))
+    return kept.drop("_part", "_row", "_first", "_quota")
+
+
 def strip_corpus(corpus: DataFrame) -> DataFrame:
     """Replace wiki markup by plain text; never drops a row."""
     return spread(corpus).withColumn("text", markup.strip_markup("text"))
