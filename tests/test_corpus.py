@@ -112,3 +112,12 @@ def test_take_copies_is_exact_across_partitions(spark):
     copies = spark.range(0, 10_000, numPartitions=7).select(F.lit(5).alias("doc_id"), F.lit("same").alias("text"))
     for m in [0, 1, 1234, 9_999, 10_000, 20_000]:
         assert corpus.take_copies(copies, m).count() == min(m, 10_000)
+
+
+def test_page_limit_with_a_heavily_copied_page(spark):
+    # A third of the rows are copies of one page, right at the cut-off.
+    ids = list(range(1, 2001)) + [1500] * 1000 + list(range(3000, 4000))
+    df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(5)
+    for n in [1499, 1500, 2000, 2499, 2500, 3000]:
+        got = sorted(r.doc_id for r in corpus.limit_pages(df, n, accuracy=100).collect())
+        assert got == sorted(ids)[:n], n

@@ -54,10 +54,12 @@ def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> Da
     Each copy of a repeated page takes its own place.  Rather than gathering
     the first `n` rows into one task as `orderBy().limit(n)` does, the job
     finds the n-th smallest id and keeps every row up to it, so the result
-    keeps the input's partitions.  The cut-off comes from an approximate
-    percentile, corrected exactly by ordering only the ids within the
-    percentile's error band (about total/accuracy ids).  Rows sharing an id
-    are identical copies, so the copies taken at the cut-off are exact.
+    keeps the input's partitions.  An approximate percentile of the ids
+    lands within total/accuracy rows of the cut-off; the exact cut-off is
+    then found by walking the distinct ids (with their copy counts) between
+    the two, at most total/accuracy + 2 of them however many copies a page
+    has.  Copies of the cut-off page are taken per partition
+    (`take_copies`).
     """
     if n is None:
         return corpus
@@ -70,28 +72,43 @@ def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> Da
     if n >= total:
         return corpus
     guess = ids.agg(F.percentile_approx("doc_id", n / total, accuracy)).first()[0]
+    copies = ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("c"))
     at_or_below = ids.where(F.col("doc_id") <= guess).count()
-    if at_or_below >= n:
-        band = (
-            ids.where(F.col("doc_id") <= guess)
-            .orderBy(F.col("doc_id").desc())
-            .limit(at_or_below - n + 1)
-            .agg(F.min("doc_id"))
-        )
-    else:
-        band = (
-            ids.where(F.col("doc_id") > guess)
-            .orderBy(F.col("doc_id").asc())
-            .limit(n - at_or_below)
-            .agg(F.max("doc_id"))
-        )
-    cutoff = band.first()[0]
-    below = ids.where(F.col("doc_id") < cutoff).count()
+    span = total // accuracy + 2
+    while True:
+        found = _walk_to_cutoff(copies, guess, at_or_below, n, span)
+        if found is not None:
+            cutoff, below = found
+            break
+        span *= 4
     return corpus.where(F.col("doc_id") < cutoff).unionByName(
         take_copies(corpus.where(F.col("doc_id") == cutoff), n - below)
     )
 
 
+def _walk_to_cutoff(copies: DataFrame, guess, at_or_below: int, n: int, span: int):
+    """(cut-off id, rows below it) from the `span` distinct ids next to `guess`.
+
+    Returns None when the cut-off lies further away than `span` ids.
+    """
+    if at_or_below >= n:
+        band = copies.where(F.col("doc_id") <= guess).orderBy(F.col("doc_id").desc()).limit(span).collect()
+        rows_at_or_below = at_or_below
+        for row in band:
+            rows_below = rows_at_or_below - row.c
+            if rows_below < n <= rows_at_or_below:
+                return row.doc_id, rows_below
+            rows_at_or_below = rows_below
+        return None
+    band = copies.where(F.col("doc_id") > guess).orderBy(F.col("doc_id").asc()).limit(span).collect()
+    rows_below = at_or_below
+    for row in band:
+        if rows_below < n <= rows_below + row.c:
+            return row.doc_id, rows_below
+        rows_below += row.c
+    return None
+
+
 def take_copies(copies: DataFrame, m: int) -> DataFrame:
     """Any `m` rows of a set of identical copies, without gathering them.
 
