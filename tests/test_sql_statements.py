@@ -19,6 +19,9 @@ CASES = [
     ("top_query_words", sql.TOP_QUERY_WORDS_SQL),
     ("vectors_validate", sql.VECTORS_VALIDATE_SQL),
     ("synonyms", sql.SYNONYMS_SQL),
+    ("synonyms_skip_best", sql.SYNONYMS_SKIP_BEST_SQL),
+    ("synonyms_all_words", sql.SYNONYMS_ALL_WORDS_SQL),
+    ("pages_validate", sql.PAGES_VALIDATE_SQL),
 ]
 
 
