@@ -101,3 +101,16 @@ def test_synonyms_agree_with_spark_ml_model(spark, sf001, scratch):
         # Spark ML scores in single precision.
         assert mine == pytest.approx([s for _, s in theirs], abs=1e-5)
         assert {w for _, w, s in ours[qid] if s < mine[-1] - 1e-5} <= {w for w, _ in theirs}
+
+
+def test_model_round_trip_matches_sql(spark, sf001, scratch):
+    import duckdb
+
+    from wordspace.plans import jobs
+    from wordspace.plans import sql_statements as sql
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW word_vectors AS SELECT * FROM read_parquet('{sf001}/word_vectors.parquet')")
+    want = sorted((w, tuple(v)) for w, v in con.execute(sql.WORD_VECTORS_SQL).fetchall())
+    got = sorted((r.word, tuple(r.vector)) for r in jobs.model_save(spark, sf001, target=scratch).collect())
+    assert got == want
