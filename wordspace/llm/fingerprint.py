@@ -20,15 +20,15 @@ from pyspark.sql import Window as W
 PLACE_BITS, STRATUM_AT, CHECK_AT = 8, 24, 44
 #: Cells of a table (as powers of two): of the printed fingerprint, and of the
 #: sketches that are compared, one after the other until one can be peeled.
-PRINTED, TRIED = 2, (4, 5, 6, 8)
+PRINTED, TRIED = 1, (4, 5, 6, 8)
 #: Two texts with more paragraphs than this are compared by the share of their
 #: digests in a stratum, chosen by the digests' own bits, that holds about as many.
-COMPARED = 32
-ROUNDS = 10
+COMPARED = 20
+ROUNDS = 8
 #: Rows in one range when documents are put in order.
 RANGE_ROWS = 20_000
 #: Paragraphs end with a line or a sentence.
-PARAGRAPH_END = r"\s*\n\s*|(?<=[.!?])\s+"
+PARAGRAPH_END = r"\n|(?<=[.!?]) "
 
 
 def digests(text: Column) -> Column:
