@@ -12,22 +12,25 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest reachable node of every node of the links (a, b).
 
     Returns (node, component), one row per distinct node.  In each step every
-    node joins the neighbour that comes first in a random order, which differs
-    by step, and the links between the merged nodes go on to the next step;
+    node joins the neighbour that comes first in an order, which differs by step
+    and is random after the first, and the links between the merged nodes go on to the next step;
     links shrink by a constant share each time, whatever the graph's shape.
     Loops and repeated links are allowed; links with a NULL end are ignored.
     """
     links = materialize(links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b").distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    joined = nodes.withColumn("root", F.col("node"))
+    joined = materialize(nodes.withColumn("root", F.col("node")))
     links = links.where("a <> b")
     step = 0
     while not links.isEmpty():
-        step += 1
+        # The first order is that of the nodes, which ends stars at once; the
+        # later ones are told apart by a string, so their generated code is shared.
+        order = lambda node: F.xxhash64(node, F.lit(f"step {step}")) if step else F.col(node)
+        place = lambda node: F.struct(order(node).alias("place"), F.col(node).alias("node"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        place = lambda node: F.struct(F.xxhash64(node, F.lit(step)).alias("place"), F.col(node).alias("node"))
         first = both.groupBy("a").agg(F.least(F.min(place("b")), F.min(place("a")))["node"].alias("to"))
-        first = materialize(first)
+        # Merge joins: broadcasts would all be built in the driver's memory.
+        first = materialize(first).hint("merge")
         links = materialize(
             links.join(first, "a")
             .select(F.col("to").alias("x"), F.col("b").alias("a"))
@@ -36,9 +39,8 @@ def components(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
-        joined = joined.join(first.withColumnRenamed("a", "root"), "root", "left").select(
-            "node", F.coalesce("to", "root").alias("root")
-        )
-    joined = materialize(joined)
+        moved = joined.join(first.withColumnRenamed("a", "root").hint("merge"), "root", "left")
+        joined = materialize(moved.select("node", F.coalesce("to", "root").alias("root")))
+        step += 1
     lowest = joined.groupBy("root").agg(F.min("node").alias("component"))
-    return joined.join(lowest, "root").select("node", "component")
+    return joined.join(lowest.hint("merge"), "root").select("node", "component")
