@@ -34,6 +34,8 @@ STEMS = (4, 5, 6, 7)
 #: A term enters the lexicon if at least this share of the toxic texts have it,
 #: in three texts or more, and at most one clean text for each so many toxic ones.
 LEAST_SHARE, LEAST_TEXTS, PURITY = 0.01, 3, 20
+#: Columns of `features`.
+FEATURES = 11
 
 _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = 1
@@ -194,5 +196,5 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows
 
     data = sample.mapInArrow(extract, "x array<double>, label int").orderBy("x", "label").toPandas()
     shuffled = np.random.default_rng(0).permutation(len(data))
-    x = np.array(data["x"].tolist()).reshape(len(data), -1)[shuffled]
+    x = np.array(data["x"].tolist()).reshape(len(data), FEATURES)[shuffled]
     return Toxicity(lexicon, boosting.fit(x, data["label"].to_numpy()[shuffled]))
