@@ -28,6 +28,13 @@ def test_page_limit_none_and_negative(spark):
         corpus.limit_pages(df, -1)
 
 
+def test_page_limit_takes_pages_without_id_last(spark):
+    df = _corpus(spark, [3, None, 1, None, 2])
+    for n, want in ((2, [1, 2]), (4, [None, 1, 2, 3]), (9, [None, None, 1, 2, 3])):
+        got = [r.doc_id for r in corpus.limit_pages(df, n).collect()]
+        assert sorted(got, key=lambda i: i or 0) == want
+
+
 def test_page_limit_large_table(spark):
     df = spark.range(0, 200_000).select((F.col("id") * 7 % 200_003).alias("doc_id"), F.lit("t").alias("text"))
     want = sorted(r.doc_id for r in df.collect())[:123_457]

@@ -31,3 +31,11 @@ def test_search_uses_group_limit(spark, sf001):
     assert "FlatMapCoGroupsInPandas" in plan
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_tokenizing_neither_runs_a_job_nor_shuffles_text(spark, sf001):
+    tracker, group = spark.sparkContext.statusTracker(), "building token counts"
+    spark.sparkContext.setJobGroup(group, group)
+    df = jobs.tokenize(spark, sf001)
+    assert not tracker.getJobIdsForGroup(group)
+    assert "Exchange" not in _plan(df)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from tests.test_dump import DUMP
@@ -60,6 +62,26 @@ def test_half_written_copy_is_ignored(spark, dump_file, scratch):
     assert pagesrc.load_pages(spark, dump_file, scratch).count() == 11
 
 
+def test_dead_completion_markers_do_not_block_later_runs(spark, dump_file, scratch):
+    source = pagesrc.source_fingerprint(spark, dump_file)
+    slot = f"{scratch}/pages/{source['digest']}"
+    os.makedirs(slot)
+    for content in ("", json.dumps({"source": source["files"], "data": "run-gone"})):
+        with open(f"{slot}/{pagesrc.MARKER}", "w", encoding="utf-8") as marker:
+            marker.write(content)
+        assert pagesrc.load_pages(spark, dump_file, scratch).count() == 11
+    assert pagesrc.finished_folder(spark, slot, {"source": source["files"]})
+
+
+def test_model_saved_by_spark_itself_loads(spark, scratch):
+    words = spark.createDataFrame([(["a", "b", "c"] * 5,)], "words array<string>")
+    model = Word2Vec(vectorSize=4, minCount=1, inputCol="words", seed=1, maxIter=1).fit(words)
+    model.write().save(scratch)
+    loaded = models.load_vectors(spark, scratch)
+    assert sorted(r["word"] for r in loaded.collect()) == ["a", "b", "c"]
+    assert all(len(r["vector"]) == 4 for r in loaded.collect())
+
+
 def test_model_layouts(spark, sf001, scratch):
     vectors = spark.read.parquet(f"{sf001}/word_vectors.parquet")
     for layout in ["ml", "mllib"]:

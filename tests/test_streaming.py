@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from wordspace.plans import jobs
 from wordspace.streaming import jobs as sj
-from wordspace.streaming.sink import committed_folders
+from wordspace.streaming.sink import committed_folders, read_committed, write_batch_once
 
 
 def _rows(df):
@@ -58,3 +60,13 @@ def test_dump_stream_ingest_each_file_once(spark, tmp_path, scratch):
     second = sj.dump_stream_ingest(spark, str(watch), scratch)
     assert second.count() == 13
     assert sj.dump_stream_ingest(spark, str(watch), scratch).count() == 13
+
+
+def test_batch_stopped_while_committing_is_written_again(spark, scratch):
+    os.makedirs(f"{scratch}/commits")
+    open(f"{scratch}/commits/{0:012d}.json", "w", encoding="utf-8").close()
+    batch = spark.createDataFrame([(1,), (2,)], "id long")
+    assert read_committed(spark, scratch, "id long").count() == 0
+    for _ in range(2):
+        write_batch_once(batch, 0, scratch)
+    assert _rows(read_committed(spark, scratch, "id long")) == [(1,), (2,)]

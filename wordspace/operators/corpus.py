@@ -27,22 +27,6 @@ def drop_missing_text(corpus: DataFrame) -> DataFrame:
     return corpus.where(F.col("text").isNotNull())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy text work at least one partition per core.
-
-    A large table already arrives in many scan partitions and is left alone
-    (no shuffle); a table stored as a few small files would otherwise run
-    the markup rules in a handful of tasks.
-    """
-    if df.isStreaming:
-        return df
-    sc = df.sparkSession.sparkContext
-    cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def corpus_of(pages: DataFrame) -> DataFrame:
     """Pages with text, as `(doc_id, text)`; the filter reaches the scan."""
     return drop_missing_text(revision_text(pages))
@@ -51,7 +35,8 @@ def corpus_of(pages: DataFrame) -> DataFrame:
 def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> DataFrame:
     """At most `n` rows, those with the lowest doc_ids; None keeps all.
 
-    Each copy of a repeated page takes its own place.  Rather than gathering
+    Each copy of a repeated page takes its own place; pages without an id
+    come last.  Rather than gathering
     the first `n` rows into one task as `orderBy().limit(n)` does, the job
     finds the n-th smallest id and keeps every row up to it, so the result
     keeps the input's partitions.  An approximate percentile of the ids
@@ -67,10 +52,10 @@ def limit_pages(corpus: DataFrame, n: int | None, accuracy: int = 100_000) -> Da
         raise ValueError(f"page limit must be non-negative, got {n}")
     if n == 0:
         return corpus.limit(0)
-    ids = corpus.select("doc_id")
+    ids = corpus.select("doc_id").where("doc_id IS NOT NULL")
     total = ids.count()
     if n >= total:
-        return corpus
+        return corpus.where("doc_id IS NOT NULL").unionByName(take_copies(corpus.where("doc_id IS NULL"), n - total))
     guess = ids.agg(F.percentile_approx("doc_id", n / total, accuracy)).first()[0]
     copies = ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("c"))
     at_or_below = ids.where(F.col("doc_id") <= guess).count()
@@ -137,7 +122,7 @@ def take_copies(copies: DataFrame, m: int) -> DataFrame:
 
 def strip_corpus(corpus: DataFrame) -> DataFrame:
     """Replace wiki markup by plain text; never drops a row."""
-    return spread(corpus).withColumn("text", markup.strip_markup("text"))
+    return corpus.withColumn("text", markup.strip_markup("text"))
 
 
 def plain_corpus(pages: DataFrame, page_limit: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def tokenize(corpus: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     because the split refers to it several times; so the stripping chain is
     evaluated, and compiled, once.
     """
-    cleaned = corpusops.spread(corpus).select("doc_id", *keep, textfn.strip_symbols("text").alias("_clean"))
+    cleaned = corpus.select("doc_id", *keep, textfn.strip_symbols("text").alias("_clean"))
     return cleaned.select("doc_id", *keep, textfn.split_on_spaces("_clean").alias("tokens"))
 
 

@@ -7,6 +7,7 @@ unlike checks with the driver's local disk.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,17 +25,39 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    """Write a small JSON document; fails if the file exists."""
+    """Write a small JSON document in one step; fails if the file exists.
+
+    The content goes to a hidden file first, which then gets its name, so a
+    writer that is stopped never leaves an empty or cut-off document there.
+    """
     jpath, fs = _path(spark, path)
-    out = fs.create(jpath, False)
+    draft, _ = _path(spark, f"{jpath.getParent()}/.{jpath.getName()}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(jpath) or not fs.rename(draft, jpath):
+        fs.delete(draft, False)
+        raise FileExistsError(f"already exists: {path}")
+
+
+def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write a completion marker; beside one that is there already but dead, under a name of its own."""
+    stem, dot, ending = path.rpartition(".")
+    write_json(spark, f"{stem}-{uuid.uuid4().hex[:12]}{dot}{ending}" if exists(spark, path) else path, payload)
+
+
+def read_markers(spark: SparkSession, path: str) -> list[dict]:
+    """All readable markers written for `path`; empty and cut-off files are passed over."""
+    stem, dot, ending = path.rpartition(".")
+    jpath, fs = _path(spark, f"{stem}*{dot}{ending}")
+    found = [read_json(spark, status.getPath().toString()) for status in fs.globStatus(jpath) or []]
+    return [marker for marker in found if marker]
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    """Read a small JSON document, or None when it does not exist."""
+    """Read a small JSON document, or None when it does not exist or is not whole."""
     jpath, fs = _path(spark, path)
     if not fs.exists(jpath):
         return None
@@ -49,7 +72,10 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
             line = reader.readLine()
     finally:
         stream.close()
-    return json.loads("\n".join(lines))
+    try:
+        return json.loads("\n".join(lines))
+    except json.JSONDecodeError:
+        return None
 
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:

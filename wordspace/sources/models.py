@@ -81,7 +81,10 @@ def save_vectors(vectors: DataFrame, path: str, layout: str = "ml", settings: di
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, f"{path}/{MARKER}")
+    """Whether a model folder is whole, by its own marker or by those that Spark's writers leave."""
+    if fs.read_json(spark, f"{path}/{MARKER}") is not None:
+        return True
+    return all(fs.exists(spark, f"{path}/{part}/_SUCCESS") for part in ("data", "metadata"))
 
 
 def load_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -57,11 +57,11 @@ def source_fingerprint(spark: SparkSession, path: str) -> dict:
 
 def finished_folder(spark: SparkSession, slot: str, expect: dict) -> str | None:
     """The data folder named by `slot`'s marker when it matches `expect`."""
-    marker = fs.read_json(spark, f"{slot}/{MARKER}")
-    if not marker or any(marker.get(k) != v for k, v in expect.items()):
-        return None
-    data = f"{slot}/{marker['data']}"
-    return data if fs.exists(spark, data) else None
+    for marker in fs.read_markers(spark, f"{slot}/{MARKER}"):
+        data = f"{slot}/{marker.get('data')}"
+        if all(marker.get(k) == v for k, v in expect.items()) and fs.exists(spark, data):
+            return data
+    return None
 
 
 def mark_finished(spark: SparkSession, slot: str, data_name: str, payload: dict) -> None:
@@ -72,7 +72,7 @@ def mark_finished(spark: SparkSession, slot: str, data_name: str, payload: dict)
     """
     body = dict(payload)
     body["data"] = data_name
-    fs.write_json(spark, f"{slot}/{MARKER}", body)
+    fs.write_marker(spark, f"{slot}/{MARKER}", body)
 
 
 def load_pages(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
