@@ -26,11 +26,13 @@ from wordspace.session import materialize
 DEPTH = 5
 #: Most distinct byte strings that the model holds for each depth.  A larger
 #: corpus has its rarest strings judged by shorter contexts; all are counted.
-STRINGS = 1_500_000
+STRINGS = 1_000_000
 #: Texts worked on at a time, so that arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 #: Distinct strings that a task gathers before it passes them on.
 GATHER = 4_000_000
+#: Nodes and strings worked on at a time while the model is built on the driver.
+CHUNK = 100_000
 #: Ends a text, and stands for what is before it; no byte of UTF-8 text.
 END = 0xFF
 
@@ -98,7 +100,11 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _log_kt(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of any sequence with these counts."""
-    return _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - _log_gamma(n0 + n1 + 1) - np.log(np.pi)
+    out = np.empty(len(n0))
+    for at in range(0, len(n0), CHUNK):
+        a, b = n0[at : at + CHUNK], n1[at : at + CHUNK]
+        out[at : at + CHUNK] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    return out
 
 
 def _nodes(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,6 +154,7 @@ class ContextTree:
                 total = np.logaddexp(own, deeper) - np.log(2)
                 weight[d] = np.exp(own - np.log(2) - total)
             below = total
+        del below, total, own
         # Then from the root down: mix the estimates along each path.
         ends, mixed, left = [], np.zeros(1), np.ones(1)
         for d in range(depth + 1):
@@ -157,9 +164,10 @@ class ContextTree:
                 mixed, left = mixed[above[d]], left[above[d]]
             ends.append((keys, (mixed + left * estimate).astype(np.float32)))
             mixed, left = mixed + left * weight[d] * estimate, left * (1 - weight[d])
+            nodes[d] = weight[d] = None
         tree = cls(depth, Lookup(np.zeros(0, U64), np.zeros(0)), ends)
         strings = levels[-1][0]
-        parts = [tree._log10(strings[at : at + 500_000]) for at in range(0, len(strings), 500_000)]
+        parts = [tree._log10(strings[at : at + CHUNK]) for at in range(0, len(strings), CHUNK)]
         tree.known = Lookup(strings, np.concatenate([np.zeros(0), *parts]).astype(np.float32))
         return tree
 
