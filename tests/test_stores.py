@@ -65,9 +65,10 @@ def test_half_written_copy_is_ignored(spark, dump_file, scratch):
 def test_dead_completion_markers_do_not_block_later_runs(spark, dump_file, scratch):
     source = pagesrc.source_fingerprint(spark, dump_file)
     slot = f"{scratch}/pages/{source['digest']}"
-    os.makedirs(slot)
+    local = slot.removeprefix("file:")
+    os.makedirs(local)
     for content in ("", json.dumps({"source": source["files"], "data": "run-gone"})):
-        with open(f"{slot}/{pagesrc.MARKER}", "w", encoding="utf-8") as marker:
+        with open(f"{local}/{pagesrc.MARKER}", "w", encoding="utf-8") as marker:
             marker.write(content)
         assert pagesrc.load_pages(spark, dump_file, scratch).count() == 11
     assert pagesrc.finished_folder(spark, slot, {"source": source["files"]})

@@ -63,8 +63,9 @@ def test_dump_stream_ingest_each_file_once(spark, tmp_path, scratch):
 
 
 def test_batch_stopped_while_committing_is_written_again(spark, scratch):
-    os.makedirs(f"{scratch}/commits")
-    open(f"{scratch}/commits/{0:012d}.json", "w", encoding="utf-8").close()
+    commits = f"{scratch.removeprefix('file:')}/commits"
+    os.makedirs(commits)
+    open(f"{commits}/{0:012d}.json", "w", encoding="utf-8").close()
     batch = spark.createDataFrame([(1,), (2,)], "id long")
     assert read_committed(spark, scratch, "id long").count() == 0
     for _ in range(2):
