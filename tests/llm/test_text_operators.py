@@ -58,9 +58,10 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("last_links", [0, 20, 1000])
+def test_components_of_a_long_path(spark, last_links):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (None, 3)], "a long, b long")
-    found = {r["node"]: r["component"] for r in components(links).collect()}
+    found = {r["node"]: r["component"] for r in components(links, last_links).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100}
 
 
