@@ -3,19 +3,20 @@
 All texts here are made up for the tests.
 """
 
+import functools
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordspace.llm import bpe, context_tree, decontaminate, fingerprint, html_text, token_files, url_filter
+from wordspace.llm import bpe, context_tree, decontaminate, fingerprint, html_text, token_files, url_filter, word_model
 from wordspace.llm.components import components
 from wordspace.llm.jaccard import near_duplicates
 from wordspace.llm.queries import ALLOWED, BLOCKED, vocabulary
-from wordspace.llm.word_model import word_scores
 
 SYLLABLES = "ka lo mi tu re sa no pe".split()
 
@@ -117,16 +118,78 @@ def test_filter_cascade_is_exact_over_its_keys():
     assert cascade.contains(listed).all() and not cascade.contains(others).any()
 
 
-def test_context_tree_gives_a_distribution_and_learns(spark):
-    docs = _docs(spark, [_text(i, 200) for i in range(30)] + [None, ""])
-    tree = context_tree.train(docs)
-    string = context_tree._strings(pa.array(["kalomi"]), tree.depth)[0][4]
-    every = (string & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-    assert abs((10 ** tree._log10(every)).sum() - 1) < 1e-6
-    scored = word_scores(docs, F.lit(True), {"score": context_tree.log10_probability(docs, tree)}).toPandas()
-    assert len(scored) == 32 and (scored["score"] < 0).all()
-    new, noise = tree.score(pa.array([_text(99, 50), "zq" * 150]))
-    assert new > noise
+def _tree_probability(training, text, depth):
+    """Context-tree weighting by recursion: log10 probability of a text."""
+    symbols = lambda t: [255] * depth + list((t or "").lower().encode()) + [255]
+    counts = Counter()
+    for t in training:
+        s = symbols(t)
+        for i in range(depth, len(s)):
+            for d in range(depth + 1):
+                for bit in range(8):
+                    counts[tuple(s[i - d : i][::-1]), s[i] >> (8 - bit) | 1 << bit, s[i] >> (7 - bit) & 1] += 1
+    children = defaultdict(set)
+    for context, decided, _ in counts:
+        if context:
+            children[context[:-1], decided].add(context)
+
+    def kt(context, decided):
+        a, b = counts[context, decided, 0], counts[context, decided, 1]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def total(context, decided):
+        own = kt(context, decided)
+        if len(context) == depth:
+            return own
+        return np.logaddexp(own, sum(total(c, decided) for c in children[context, decided])) - math.log(2)
+
+    s, score = symbols(text), 0
+    for i in range(depth, len(s)):
+        for bit in range(8):
+            decided, mixed, left, value = s[i] >> (8 - bit) | 1 << bit, 0, 1, 0.5
+            for d in range(depth + 1):
+                context = tuple(s[i - d : i][::-1])
+                a, b = counts[context, decided, 0], counts[context, decided, 1]
+                if a + b == 0:
+                    break
+                value = mixed + left * (b + 0.5) / (a + b + 1)
+                weight = math.exp(kt(context, decided) - math.log(2) - total(context, decided))
+                mixed, left = mixed + left * weight * (b + 0.5) / (a + b + 1), left * (1 - weight)
+            score += math.log10(value if s[i] >> (7 - bit) & 1 else 1 - value)
+    return score
+
+
+def test_context_tree_equals_recursion(spark, monkeypatch):
+    texts = [*(_text(i, 12) for i in range(12)), None, "", "", "É zq", _text(1, 12)]
+    training = [t for i, t in enumerate(texts) if i % 3]
+    docs = _docs(spark, texts).withColumn("key", context_tree.text_key())
+    for block_bytes in (300, 1 << 20):
+        monkeypatch.setattr(context_tree, "BLOCK_BYTES", block_bytes)
+        scores = context_tree.log10_probabilities(docs, F.col("doc_id") % 3 != 0)
+        found = {r["doc_id"]: r["score"] for r in docs.join(scores, "key").collect()}
+        assert found == {i: pytest.approx(_tree_probability(training, t, context_tree.DEPTH), rel=1e-4) for i, t in enumerate(texts)}
+
+
+def test_context_tree_of_nothing(spark):
+    docs = _docs(spark, ["a"])
+    assert context_tree.log10_probabilities(docs.limit(0), F.lit(True)).count() == 0
+    untrained = context_tree.log10_probabilities(docs, F.lit(False)).first()["score"]
+    assert untrained == pytest.approx(16 * math.log10(0.5), rel=1e-4)
+
+
+@pytest.mark.parametrize("frequent", [3, 1000])
+def test_word_scores_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(word_model, "FREQUENT", frequent)
+    texts = [*(_text(i, 9) for i in range(6)), "a A b", "b", None, "", "new words"]
+    words = [[*(t or "").lower().split(), None] for t in texts]
+    count = Counter(x for i, found in enumerate(words) if i < 9 for x in found)
+    total = count.total()
+    score = lambda x: math.log10((count[x] + 0.1) / (total + 0.1 * (len(count) + 1)))
+    rows = word_model.word_scores(_docs(spark, texts), F.col("doc_id") < 9).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in rows} == {
+        i: (len(x), sum(count[y] > 0 for y in x), total, pytest.approx(sum(map(score, x)))) for i, x in enumerate(words)
+    }
 
 
 def test_documents_across_blocks_of_token_files(spark, tmp_path):

@@ -65,8 +65,8 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held = held_out("doc_id", 10, 0)
     training = ~F.coalesce(held, F.lit(False))
-    tree = context_tree.train(docs.where(training))
-    scored = word_scores(docs, training, {"score": context_tree.log10_probability(docs, tree)})
+    scores = context_tree.log10_probabilities(docs, training)
+    scored = word_scores(docs, training, {"key": context_tree.text_key()}).join(scores, "key")
     return scored.withColumn("held_out", held).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
