@@ -213,6 +213,15 @@ def test_fingerprints_count_shared_paragraphs(spark):
     assert all(abs(r["near"] - r["share"]) < 1e-9 for r in table.withColumn("near", near).collect())
 
 
+def test_fingerprints_of_long_texts_count_every_paragraph(spark):
+    lines = [_text(i, 6) for i in range(1500)]
+    cases = [(lines[:30], lines[1:30], 29 / 30), (lines[:90], lines[60:150], 30 / 150), (lines, lines[:-1], 1499 / 1500), (lines[:700], lines[700:], 0.0)]
+    table = spark.createDataFrame([("\n".join(a), "\n".join(b), share) for a, b, share in cases], "a string, b string, share double")
+    table = table.withColumns({"x": fingerprint.digests(F.col("a")), "y": fingerprint.digests(F.col("b"))})
+    near = table.select("share", fingerprint.likeness(F.col("x"), F.col("y")).alias("near")).collect()
+    assert [r["near"] for r in near] == [pytest.approx(r["share"], abs=1e-9) for r in near]
+
+
 def test_next_documents_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprint, "RANGE_ROWS", 7)
     ids = [i * i for i in range(50)]

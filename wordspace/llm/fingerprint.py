@@ -5,7 +5,9 @@ A sketch has three tables of cells.  Each distinct paragraph's digest is added
 cancels what they share.  Cells then left with one digest, which its checksum
 shows, are peeled: the digest is noted and taken out of its other cells, until
 all are empty and every differing paragraph is known.  If some remain, larger
-sketches are tried.  Everything is built-in column expressions.
+sketches are tried.  Long texts get a sketch for each stratum of their digests,
+so tables stay small and no paragraph is left out.  Everything is built-in
+column expressions.
 """
 
 from __future__ import annotations
@@ -16,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-#: Digest bits: 3 x 8 for the cells, 20 for the choice of stratum, 20 checksum.
+#: Digest bits: 3 x 8 for the cells, 20 for the strata, 20 checksum.
 PLACE_BITS, STRATUM_AT, CHECK_AT = 8, 24, 44
 #: Cells of a table (as powers of two): of the printed fingerprint, and of the
 #: sketches that are compared, one after the other until one can be peeled.
 PRINTED, TRIED = 1, (4, 5, 6, 8)
-#: Two texts with more paragraphs than this are compared by the share of their
-#: digests in a stratum, chosen by the digests' own bits, that holds about as many.
+#: Digests of two texts that are compared in one stratum, on average at most.
 COMPARED = 20
 ROUNDS = 8
 #: Rows in one range when documents are put in order.
@@ -94,28 +95,40 @@ def _subtracted(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda s, t: F.zip_with(s, t, lambda p, q: p.bitwiseXOR(q)))
 
 
+def _strata(a: Column, b: Column) -> Column:
+    """All digests of two texts, dealt by their own bits into strata of about COMPARED or fewer."""
+    total = F.greatest(F.size(a) + F.size(b), F.lit(1))
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2(total / F.lit(COMPARED)))).cast("int")
+    bits = F.transform(F.array_repeat(F.lit(STRATUM_AT), halvings), lambda first, i: first + i)
+
+    def halved(strata: Column, bit: Column) -> Column:
+        def half(x: Column, side: int) -> Column:
+            inside = lambda d: F.call_function("shiftright", d, bit).bitwiseAND(1) == side
+            return F.struct(F.filter(x["a"], inside).alias("a"), F.filter(x["b"], inside).alias("b"))
+
+        return F.flatten(F.transform(strata, lambda x: F.array(half(x, 0), half(x, 1))))
+
+    return F.aggregate(bits, F.array(F.struct(a.alias("a"), b.alias("b"))), halved)
+
+
+def _differing(x: Column) -> Column:
+    """Number of digests in a stratum that only one of the texts has."""
+    peeled = [_peeled(_subtracted(sketch(x["a"], bits), sketch(x["b"], bits)), bits) for bits in TRIED]
+    # Digests that share their cells in all three tables can't be peeled at any size.
+    listed = F.size(F.array_except(x["a"], x["b"])) + F.size(F.array_except(x["b"], x["a"]))
+    return F.coalesce(*peeled, listed)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Shared paragraphs of two texts' digests over all of theirs, from 0 to 1.
 
-    Two texts without paragraphs are alike (1).  If even the largest sketch
-    can't be peeled, the texts differ too much for it and the likeness is 0.
+    Two texts without paragraphs are alike (1).
     """
     total = F.size(a) + F.size(b)
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(total, F.lit(1)) / F.lit(COMPARED)))).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1
-    inside = lambda d: F.shiftright(d, STRATUM_AT).bitwiseAND(mask) == 0
-    bound = F.array(F.struct(F.filter(a, inside).alias("a"), F.filter(b, inside).alias("b")))
-
-    def compared(x: Column) -> Column:
-        differing = [
-            _peeled(_subtracted(sketch(x["a"], bits), sketch(x["b"], bits)), bits)
-            for bits in TRIED
-        ]
-        n = F.size(x["a"]) + F.size(x["b"])
-        share = F.transform(F.array(F.coalesce(*differing, n)), lambda d: F.greatest(n - d, F.lit(0)) / F.greatest(n + d, F.lit(1)))[0]
-        return F.when(n == 0, F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(0.0)).otherwise(share)
-
-    return F.when(F.array_sort(a) == F.array_sort(b), 1.0).otherwise(F.transform(bound, compared)[0])
+    differing = F.aggregate(F.transform(_strata(a, b), _differing), F.lit(0), lambda n, d: n + d)
+    # A one-element array binds the number, so that it is computed once.
+    share = F.transform(F.array(differing), lambda d: (total - d) / (total + d))[0]
+    return F.when(F.array_sort(a) == F.array_sort(b), 1.0).otherwise(share)
 
 
 def printed(digests_: Column) -> Column:
