@@ -27,6 +27,15 @@ def test_articles_are_told_from_the_rest(spark):
         assert row["text"] == "\n".join(b.text for b in blocks if "article" in b.path)
 
 
+def test_learned_words_do_not_depend_on_partitions(spark):
+    # Made-up texts: "blorp" marks the toxic ones, the other words are in all of them.
+    rows = [(i, f"some ordinary words {'blorp' if i % 2 else 'again'}", i % 2) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    one, many = (queries.toxicity.train(docs, table).lexicon for docs in (table.coalesce(1), table.repartition(40, "doc_id")))
+    # The word itself and its beginnings of four and five letters.
+    assert len(one) == 3 and list(one) == list(many)
+
+
 def test_empty_and_null_texts_get_scores(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

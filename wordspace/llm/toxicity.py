@@ -59,13 +59,13 @@ def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _terms(data: np.ndarray, found: w.Words) -> Iterator[np.ndarray]:
+def _terms(data: np.ndarray, at: np.ndarray, found: w.Words) -> Iterator[np.ndarray]:
     """Each word's own hash, then those of its beginnings (0 where it is shorter)."""
     yield found.hash
     inside, total = np.ones(len(found.start), bool), np.zeros(len(found.start), w.U64)
     for i, weight in enumerate(w.powers(STEMS[-1])):
         byte = data[np.minimum(found.start + i, len(data) - 1)] if len(data) else data
-        inside &= _LETTERS[byte] == 1
+        inside &= (_LETTERS[byte] == 1) & (found.start + i < at[found.text + 1])
         total += (w.LOWER[byte].astype(w.U64) + w.U64(1)) * weight
         if i + 1 in STEMS:
             yield np.where(inside, w.mix(total ^ w.U64(i)), w.U64(0))
@@ -79,22 +79,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             label = batch.column("label").slice(done, len(texts)).to_numpy(zero_copy_only=False)
             done += len(texts)
             found = w.words(texts, _LETTERS)
-            data, _ = w.bytes_of(texts)
-            term = np.concatenate(list(_terms(data, found)))
+            data, at = w.bytes_of(texts)
+            term = np.concatenate(list(_terms(data, at, found)))
             text = np.tile(found.text, 1 + len(STEMS))
             order = np.lexsort((text, term))
             term, text = term[order], text[order]
             new = np.ones(len(term), bool)
             new[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
             new &= term != 0
-            distinct, at = np.unique(term[new], return_inverse=True)
-            toxic = np.bincount(at, label[text[new]] == 1, len(distinct)).astype(np.int64)
-            clean = np.bincount(at, minlength=len(distinct)) - toxic
-            some = toxic > 0
-            rare = ~some & (clean < 2)
-            kept = ~rare
+            distinct, place = np.unique(term[new], return_inverse=True)
+            toxic = np.bincount(place, label[text[new]] == 1, len(distinct)).astype(np.int64)
+            clean = np.bincount(place, minlength=len(distinct)) - toxic
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct[kept].view(np.int64)), pa.array(toxic[kept]), pa.array(clean[kept].astype(np.int64))],
+                [pa.array(distinct.view(np.int64)), pa.array(toxic), pa.array(clean.astype(np.int64))],
                 names=["term", "toxic", "clean"],
             )
 
@@ -109,7 +106,7 @@ def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     count = np.bincount(found.text, minlength=n)
     listed = _within(found.hash, _INSULTS)
     learned = np.zeros(len(found.hash), bool)
-    for term in _terms(data, found):
+    for term in _terms(data, at, found):
         learned |= _within(term, lexicon)
     disguised = w.words(texts, _DISGUISED, _PLAIN)
     hidden = _within(disguised.hash, _INSULTS) | _within(disguised.hash, lexicon)
