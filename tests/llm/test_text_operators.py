@@ -234,3 +234,15 @@ def test_blocks_of_odd_markup():
     page = '<p>a &amp; b<br>c<p class="x>y">d<script>var t="</p>";</script>e</div><!-- <p>no --><ul><li>f<li>g'
     assert [b.text for b in html_text.blocks(page)] == ["a & b c", "de", "f", "g"]
     assert html_text.blocks("") == []
+
+
+def test_blocks_after_end_tags_left_out():
+    found = lambda page: [(b.text, b.path) for b in html_text.blocks(page)]
+    article = ("html", "body", "article")
+    for head in ("<head><title>t</title>", "<head><title>t</title></head>", "<head><meta charset=x><style>a</style>"):
+        assert found(f"<html>{head}<body><article>a</article>") == [("a", article)]
+    assert found("<head><title>t</title><p>a") == [("a", ("p",))]
+    page = "<p>a <datalist><option>x<option><b>y</b> z</datalist> b</p><div><option>x</div><p>c <span><option>x</option></span> d"
+    assert [b.text for b in html_text.blocks(page)] == ["a b", "c d"]
+    page = "<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds"
+    assert [b.text for b in html_text.blocks(page)] == ["so x=1 holds"]

@@ -33,7 +33,9 @@ BLOCKS = frozenset(
     summary table tbody td template textarea tfoot th thead title tr ul""".split()
 )
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template textarea select option head title iframe svg math object button".split())
+SILENT = frozenset(
+    "script style noscript template textarea select option title iframe svg object button annotation annotation-xml".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Tags, and words in class and id names, that say what a block is for.
 ARTICLE_TAGS = frozenset("article main".split())
@@ -58,11 +60,13 @@ def blocks(html: str) -> list[Block]:
     """The leaf blocks of text of a page, in order, with the tags and names above them.
 
     Character references are decoded and white space is one space.  Unclosed
-    elements end where HTML lets them end, or with the page.
+    elements end where HTML lets them end, or with the page.  A head holds only
+    silent elements: whatever else follows its tag belongs to the body.
     """
     out: list[Block] = []
     open_: list[tuple[str, tuple[str, ...]]] = []
     held: list[str] = []
+    inside: list[str] = []  # elements open within an option
     silent, at = "", 0
 
     def close() -> None:
@@ -84,7 +88,19 @@ def blocks(html: str) -> list[Block]:
         if silent:
             if end and tag == silent:
                 silent = ""
-            continue
+                continue
+            if silent != "option":
+                continue
+            # An option also ends at the next one, or with the element around it.
+            if not end and tag not in ("option", "optgroup", "hr"):
+                if tag not in VOID:
+                    inside.append(tag)
+                continue
+            if end and tag in inside:
+                while inside.pop() != tag:
+                    pass
+                continue
+            silent = ""
         if tag in SILENT and not end:
             if tag in ("script", "style", "textarea", "title"):
                 # Their content isn't markup: go on at the closing tag.
@@ -92,6 +108,7 @@ def blocks(html: str) -> list[Block]:
                 at = stop.end() if stop else len(html)
             elif not attributes.endswith("/"):
                 silent = tag
+                inside.clear()
             continue
         if tag == "br":
             held.append(" ")
@@ -103,7 +120,7 @@ def blocks(html: str) -> list[Block]:
                 while open_.pop()[0] != tag:
                     pass
             continue
-        if tag in VOID:
+        if tag in VOID or tag == "head":
             continue
         ends_itself = {"p"} if tag not in ("li", "dt", "dd", "tr", "td", "th") else {"p", tag}
         while open_ and open_[-1][0] in ends_itself:
