@@ -16,9 +16,9 @@ from wordspace.session import new_work_dir, read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model rejects."""
+    """Drop documents that the toxicity model rejects; none if no document is labelled."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(model.score() < toxicity.REJECT)
+    return docs.where(model.score() < toxicity.REJECT) if model.labelled else docs
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

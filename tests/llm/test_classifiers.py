@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wordspace.llm import html_text, queries
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -36,6 +37,13 @@ def test_learned_words_do_not_depend_on_partitions(spark):
     assert len(one) == 3 and list(one) == list(many)
 
 
+@pytest.mark.parametrize("rows", [[], [(7, 1)]])
+def test_documents_stay_when_none_is_labelled(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a clean text"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.without_toxic(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_empty_and_null_texts_get_scores(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

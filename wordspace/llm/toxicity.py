@@ -148,6 +148,8 @@ def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
 class Toxicity:
     lexicon: np.ndarray
     trees: boosting.Trees
+    #: Number of labelled texts it was fitted on; without any, scores say nothing.
+    labelled: int
 
     def score(self, text: str | Column = "text") -> Column:
         """Probability that a text is toxic, from 0 to 1; NULL counts as empty."""
@@ -194,4 +196,4 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows
     data = sample.mapInArrow(extract, "x array<double>, label int").orderBy("x", "label").toPandas()
     shuffled = np.random.default_rng(0).permutation(len(data))
     x = np.array(data["x"].tolist()).reshape(len(data), FEATURES)[shuffled]
-    return Toxicity(lexicon, boosting.fit(x, data["label"].to_numpy()[shuffled]))
+    return Toxicity(lexicon, boosting.fit(x, data["label"].to_numpy()[shuffled]), len(data))
