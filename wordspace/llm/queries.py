@@ -1,18 +1,32 @@
 """The operators applied to a folder of tables: each takes (spark, folder).
 
-They read `documents`, `labels`, `benchmark` and `pages`, whole, and return one
-row per document or page unless their docstring says otherwise.
+They read `documents`, `embeddings`, `labels`, `benchmark` and `pages`, whole, and
+return one row per document, vector or page unless their docstring says otherwise.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordspace.llm import bpe, context_tree, decontaminate, fingerprint, html_text, jaccard, quality, toxicity, url_filter
+from wordspace.llm import (
+    bpe,
+    centroids,
+    context_tree,
+    decontaminate,
+    fingerprint,
+    html_text,
+    jaccard,
+    manifest,
+    metric_join,
+    quality,
+    toxicity,
+    url_filter,
+)
 from wordspace.llm.labelled import held_out
 from wordspace.llm.word_model import word_scores
 from wordspace.session import read_table
@@ -116,3 +130,42 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of shingles and near-duplicate class of each document."""
     return jaccard.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of each embedding by exact integer k-means; unusable vectors are left out."""
+    return centroids.cluster(read_table(spark, sf_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of links and near-duplicate class of each embedding, within its label."""
+    return metric_join.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def verified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether a later copy still fits it.
+
+    In the later copy, every document whose id's checksum 5 divides was altered:
+    its text is lower-cased.  It fits if its digest still leads to the same root.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    altered = F.when(held_out("doc_id", 5, 0), F.translate("text", upper, lower)).otherwise(F.col("text"))
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        manifest.digest(*fields, F.col("text")).alias("leaf"),
+        manifest.digest(*fields, altered).alias("later_leaf"),
+    )
+    proven = manifest.with_proofs(leaves, tree="source", order="doc_id")
+    checked = proven.withColumn("folded_root", manifest.folded(F.col("later_leaf"), F.col("path")))
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
