@@ -9,11 +9,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordspace.llm import bpe, context_tree, decontaminate, fingerprint, html_text, token_files, url_filter, word_model
+from wordspace.llm import bpe, context_tree, decontaminate, fingerprint, html_text, jaccard, token_files, url_filter, word_model
 from wordspace.llm.components import components
 from wordspace.llm.jaccard import near_duplicates
 from wordspace.llm.queries import ALLOWED, BLOCKED, vocabulary
@@ -36,7 +37,9 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [jaccard.BLOCK, 400])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     base = [_text(i, 60 + 40 * i) for i in range(8)]
     texts = [*base, None, "", "  ", "one two", "one two", base[0].upper()]
     for i, text in enumerate(base):
@@ -55,6 +58,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_rows_between_buckets_do_not_follow_documents():
+    """A bucket gives a row for each part of the documents, not for each document."""
+    rng = np.random.default_rng(0)
+    ids, hashes = np.arange(1000), rng.integers(0, 400, size=1000).astype(np.uint64)
+    counts = np.ones(1000, np.int32)
+    table = pa.table({"ids": [ids.tobytes()], "counts": [counts.tobytes()], "hashes": [hashes.tobytes()]})
+    look = jaccard._in_bucket(np.zeros(0, np.uint64), np.zeros(0, np.int64), parts=8)
+    found = look((pa.scalar(3), pa.scalar(jaccard.ALL)), table)
+    assert sorted(found.column("part").to_pylist()) == list(range(8))
+    shared = ids[np.bincount(hashes.astype(int))[hashes.astype(int)] > 1]
+    sent = np.concatenate([np.frombuffer(x, np.int64) for x in found.column("ids").to_pylist()])
+    assert sorted(sent) == shared.tolist()
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(_docs(spark, ["x"]).limit(0)).count() == 0
 

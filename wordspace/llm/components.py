@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordspace.llm.classes import join_classes
 from wordspace.session import materialize
 
 #: Once so few links are left, one task joins their nodes (a few MB).
@@ -65,8 +66,8 @@ def components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     if left:
         joined = _moved(joined, links.groupBy().applyInArrow(_roots, "a long, to long"))
     joined = materialize(joined)
-    lowest = joined.groupBy("root").agg(F.min("node").alias("component"))
-    return joined.join(lowest.hint("merge"), "root").select("node", "component")
+    lowest = materialize(joined.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("nodes")))
+    return join_classes(joined, lowest, ["root"], "nodes").select("node", "component")
 
 
 def _moved(joined: DataFrame, to: DataFrame) -> DataFrame:

@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspace.llm import words as w
+from wordspace.llm.classes import join_classes
 from wordspace.llm.components import components
 from wordspace.session import materialize
 
 PERCENT = 80
 SHINGLE_WORDS = 5
 #: Shingles in one bucket or block: bounds what a task holds at a time.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: Larger sets send the half of their shingles with even hashes, smaller ones
 #: all of them.  Sets of sizes between the bounds do both, so that two sets
 #: near enough in size to be linked always have one way in common.
@@ -56,12 +57,13 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and digest; a slice's first row also lists its common shingles."""
+    """Each set's size, even hashes and digest; a slice's first row also lists its common shingles."""
     for batch in batches:
         done = 0
         for texts in w.slices(batch.column("text")):
             text, shingle = _sets(texts)
             n = np.bincount(text, minlength=len(texts))
+            even = np.bincount(text[shingle & w.U64(1) == 0], minlength=len(texts))
             digest = []
             for salt in (0, 1):
                 total = np.concatenate([np.zeros(1, w.U64), np.cumsum(w.mix(shingle + w.U64(salt)))])
@@ -74,6 +76,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column("id").slice(done, len(texts)),
                     pa.array(n, pa.int64()),
+                    pa.array(even, pa.int64()),
                     pa.array(digest[0]),
                     pa.array(digest[1]),
                     pa.array(
@@ -81,7 +84,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.list_(pa.struct([("h", pa.int64()), ("c", pa.int64())])),
                     ),
                 ],
-                names=["id", "n", "digest", "digest2", "common"],
+                names=["id", "n", "even", "digest", "digest2", "common"],
             )
             done += len(texts)
 
@@ -119,9 +122,10 @@ def _to_buckets(common: np.ndarray, buckets: int):
     return scan
 
 
-def _in_bucket(common: np.ndarray, frequency: np.ndarray):
-    """For each document of a bucket: how many shingles only it has, and the
-    others, each as a rank: the higher, the more documents have it."""
+def _in_bucket(common: np.ndarray, frequency: np.ndarray, parts: int):
+    """The shingles of a bucket that several documents have, each as a rank: the
+    higher, the more documents have it.  One row for each part of the documents,
+    whose `ranks` belong to `ids` by `counts`; those without any are left out."""
 
     def look(key: tuple, table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
@@ -135,24 +139,50 @@ def _in_bucket(common: np.ndarray, frequency: np.ndarray):
             df = np.empty(len(hashes), np.int64)
             df[order] = np.repeat(np.diff(edges), np.diff(edges))
         shared = df > 1
+        ids, hashes, df = np.repeat(ids, counts)[shared], hashes[shared], df[shared]
         # Rank: number of documents, on a logarithmic scale, then the hash.
-        level = np.minimum(4 * np.log2(np.maximum(df, 1)), 126).astype(w.U64)
-        rank = ((level << w.U64(56)) | (hashes >> w.U64(8))).view(np.int64)
-        row = np.repeat(np.arange(len(ids)), counts)
-        alone = np.bincount(row[~shared], minlength=len(ids))
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(row[shared], minlength=len(ids)))]).astype(np.int32)
+        level = np.minimum(4 * np.log2(df), 126).astype(w.U64)
+        ranks = ((level << w.U64(56)) | (hashes >> w.U64(8))).view(np.int64)
+        part = (w.mix(ids) % w.U64(parts)).astype(np.int64)
+        order = np.lexsort((ids, part))
+        rows = _packed(part[order], ids[order], ranks[order])
         return pa.table(
             {
-                "id": ids,
-                "way": pa.array(np.full(len(ids), key[1].as_py()), pa.int32()),
-                "alone": pa.array(alone, pa.int64()),
-                "shared": pa.ListArray.from_arrays(pa.array(offsets), pa.array(rank[shared])),
+                "part": pa.array([row[0] for row in rows], pa.int64()),
+                "way": pa.array([key[1].as_py()] * len(rows), pa.int32()),
+                **{name: pa.array([row[i] for row in rows], pa.binary()) for i, name in enumerate(("ids", "counts", "ranks"), 1)},
             }
         )
 
     return look
 
 
+def _packed(part: np.ndarray, ids: np.ndarray, values: np.ndarray) -> list[tuple[int, bytes, bytes, bytes]]:
+    """Rows (part, ids, number of values of each, values) of values ordered by part and id."""
+    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else [0]
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        own, counts = np.unique(ids[a:b], return_counts=True)
+        rows.append((int(part[a]), own.tobytes(), counts.astype(np.int32).tobytes(), values[a:b].tobytes()))
+    return rows
+
+
+def _by_document(key: tuple, table: pa.Table) -> pa.Table:
+    """Each document's shared shingles from all buckets, rarest first."""
+    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    ids, ranks = np.repeat(join("ids", np.int64), join("counts", np.int32)), join("ranks", np.int64)
+    order = np.lexsort((ranks, ids))
+    own, starts = np.unique(ids[order], return_index=True)
+    offsets = np.append(starts, len(ids)).astype(np.int32)
+    return pa.table(
+        {
+            "id": own,
+            "way": pa.array(np.full(len(own), key[1].as_py()), pa.int32()),
+            "shared": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ranks[order])),
+        }
+    )
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, once for every pair of blocks that its block is in."""
     for batch in batches:
@@ -187,7 +217,8 @@ def _product(key: tuple, table: pa.Table) -> pa.Table:
     starts = np.searchsorted(column[by_column], np.arange(column.max() + 2))
     ends = np.cumsum(size)
     two = key[1].as_py() != key[2].as_py()
-    found = []
+    # A spanning forest says as much as all links, and takes less room.
+    root = np.arange(len(sets))
     for x in range(len(sets)):
         mine = column[ends[x] - size[x] : ends[x]]
         lengths = starts[mine + 1] - starts[mine]
@@ -205,14 +236,9 @@ def _product(key: tuple, table: pa.Table) -> pa.Table:
         linked = y[100 * o >= PERCENT * (size[x] + size[y] - o)]
         if two:
             linked = linked[own[linked] != own[x]]
-        found.append((x, linked))
-    # A spanning forest says as much as all links.
-    root = np.arange(len(sets))
-    for x, linked in found:
-        if len(linked):
-            merged = np.unique(np.append(root[linked], root[x]))
-            if len(merged) > 1:
-                root[np.isin(root, merged)] = merged[0]
+        merged = np.unique(np.append(root[linked], root[x]))
+        if len(merged) > 1:
+            root[np.isin(root, merged)] = merged[0]
     kept = np.flatnonzero(root != np.arange(len(sets)))
     return pa.table({"a": ids[kept], "b": ids[root[kept]]})
 
@@ -228,7 +254,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sizes = materialize(
-        docs.mapInArrow(_sizes, "id long, n long, digest long, digest2 long, common array<struct<h: long, c: long>>")
+        docs.mapInArrow(_sizes, "id long, n long, even long, digest long, digest2 long, common array<struct<h: long, c: long>>")
     )
     total, shingles_total = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = (
@@ -242,26 +268,28 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     order = np.argsort(common)
     common, frequency = common[order], frequent["c"].to_numpy(np.int64)[order]
 
-    nodes = sizes.where("id IS NOT NULL AND n > 0").select("id", "n", "digest", "digest2")
-    first = nodes.groupBy("n", "digest", "digest2").agg(F.min("id").alias("first"))
-    copies = nodes.join(first, ["n", "digest", "digest2"]).select("id", "first", "n")
-    copies = materialize(copies)
+    nodes = sizes.where("id IS NOT NULL AND n > 0").select("id", "n", "even", "digest", "digest2")
+    keys = ["n", "digest", "digest2"]
+    first = materialize(nodes.groupBy(*keys).agg(F.min("id").alias("first"), F.count("*").alias("rows")))
+    copies = materialize(join_classes(nodes, first, keys, "rows").select("id", "first", "n", "even"))
 
     buckets = int(shingles_total // BLOCK) + 1
-    looked = (
+    shared = (
         docs.where("id IS NOT NULL")
         .mapInArrow(_to_buckets(common, buckets), "bucket long, way int, ids binary, counts binary, hashes binary")
         .groupBy("bucket", "way")
-        .applyInArrow(_in_bucket(common, frequency), "id long, way int, alone long, shared array<long>")
-    )
-    by_document = looked.groupBy("id", "way").agg(
-        F.sum("alone").alias("alone"), F.flatten(F.collect_list("shared")).alias("shared")
+        .applyInArrow(_in_bucket(common, frequency, buckets), "part long, way int, ids binary, counts binary, ranks binary")
+        .groupBy("part", "way")
+        .applyInArrow(_by_document, "id long, way int, shared array<long>")
     )
-    differ = F.floor(F.col("n") * (100 - PERCENT) / 100).cast("int") + 1 - F.col("alone").cast("int")
+    # Linked sets differ in a fifth at most: so many of the rarest are looked at,
+    # and the ones that no other document has come first.
+    sent = F.when(F.col("way") == ALL, F.col("n")).otherwise(F.col("even"))
+    differ = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1 - (sent - F.size("shared"))
     sharing = (
-        by_document.join(copies.where("id = first").select("id", "n").distinct(), "id")
+        shared.join(copies.where("id = first").select("id", "n", "even").distinct(), "id")
         .where(differ > 0)
-        .select("id", "way", F.explode(F.slice(F.array_sort("shared"), F.lit(1), differ)).alias("rank"))
+        .select("id", "way", F.explode(F.slice("shared", F.lit(1), differ.cast("int"))).alias("rank"))
     )
     sharing = materialize(sharing)
     hubs = sharing.groupBy("way", "rank").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
