@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from wordspace.llm import bpe, decontaminate, jaccard, quality, toxicity
 from wordspace.llm.queries import vocabulary
@@ -30,12 +29,10 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class, the one with the lowest id.
 
-    Of several rows with one id, one stays; rows without an id all stay.
+    Of several rows with that id, one for each text stays; rows without an id all stay.
     """
     first = jaccard.near_duplicates(docs).where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    again = F.row_number().over(W.partitionBy("doc_id").orderBy("text"))
-    kept = kept.withColumn("_row", again).where("_row = 1").drop("_row")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
