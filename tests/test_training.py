@@ -86,3 +86,65 @@ def test_trained_words_are_exactly_the_vocabulary(spark, data_root, scratch):
     assert words == {r.word for r in jobs.vocabulary(spark, tables).collect()}
     assert "" in words
     assert all(len(r.vector) == 8 for r in vectors.collect())
+
+
+def _foreign_model(spark, folder, layout="mllib"):
+    """A finished model as other applications leave it: without a marker of ours."""
+    rows = [("", [0.1, -0.0]), ("a\nb", [1e-38, 3.0]), ("c", [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "word string, vector array<float>")
+    models.save_vectors(vectors, folder, layout=layout)
+    os.remove(f"{folder.removeprefix('file:')}/{models.MARKER}")
+    return sorted(map(tuple, vectors.collect()))
+
+
+@pytest.mark.parametrize("layout", ["ml", "mllib"])
+def test_imported_model_is_not_trained_again(spark, tmp_path, scratch, monkeypatch, layout):
+    dump = str(tmp_path / "i-pages-articles.xml")
+    _write_dump(dump, 10)
+    folder = f"{scratch}/pagelimit7_iterations3"
+    rows = _foreign_model(spark, folder, layout)
+    files = sorted(os.listdir(folder.removeprefix("file:")))
+    monkeypatch.setattr(trainplans, "train", lambda *a: pytest.fail("trained"))
+    for _ in range(2):
+        assert sorted(map(tuple, trainplans.import_model(spark, folder, dump, f"{scratch}/out").collect())) == rows
+    found = trainplans.get_or_train(spark, dump, 7, f"{scratch}/out", TrainSettings(iterations=3))
+    assert sorted(map(tuple, found.collect())) == rows
+    assert sorted(os.listdir(folder.removeprefix("file:"))) == files
+    other = f"{scratch}/other/pagelimit7_iterations3"
+    _foreign_model(spark, other, layout)
+    with pytest.raises(FileExistsError):
+        trainplans.import_model(spark, other, dump, f"{scratch}/out")
+
+
+def test_unfinished_or_unnamed_model_is_refused(spark, tmp_path, scratch):
+    dump = str(tmp_path / "u-pages-articles.xml")
+    _write_dump(dump, 10)
+    folder = f"{scratch}/pagelimit7_iterations3"
+    _foreign_model(spark, folder)
+    os.remove(f"{folder.removeprefix('file:')}/data/_SUCCESS")
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        trainplans.import_model(spark, folder, dump, f"{scratch}/out")
+    with pytest.raises(ValueError, match="named"):
+        trainplans.import_model(spark, scratch, dump, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch.removeprefix('file:')}/out")
+
+
+def test_compare_models_converts_once_and_reuses(spark, tmp_path, scratch, monkeypatch):
+    dump = str(tmp_path / "c-pages-articles.xml")
+    _write_dump(dump, 60)
+    rows = [(1, "king - queen + prince", "duke"), (1, "king - queen + prince", "duke"), (2, "apple + nothing", "pear"), (3, "apple", "apple")]
+    questions = spark.createDataFrame(rows, "question_id long, expr string, expected string")
+    scans, fits = [], []
+    read, train_ = trainplans.pagesrc.dumpsrc.read_dump, trainplans.train
+    monkeypatch.setattr(trainplans.pagesrc.dumpsrc, "read_dump", lambda *a: scans.append(1) or read(*a))
+    monkeypatch.setattr(trainplans, "train", lambda *a: fits.append(1) or train_(*a))
+    choices = [(None, 1), (None, 2), (40, 2), (0, 1)]
+    settings = TrainSettings(vector_size=8)
+    compare = lambda: trainplans.compare_models(spark, dump, questions, choices, scratch, settings).collect()
+    first = compare()
+    assert (len(scans), len(fits)) == (1, 4)
+    facts = {(r.page_limit, r.iterations): (r.n_docs, r.n_words, r.n_questions, r.n_answered) for r in first}
+    assert facts == {(None, 1): (60, 12, 3, 2), (None, 2): (60, 12, 3, 2), (40, 2): (40, 12, 3, 2), (0, 1): (0, 0, 3, 0)}
+    assert all(r.accuracy == r.n_correct / 3 for r in first) and all(r.n_correct >= 1 for r in first if r.n_answered)
+    # The choice without any word has no model to keep.
+    assert compare() == first and (len(scans), len(fits)) == (1, 5)

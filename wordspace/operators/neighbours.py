@@ -42,6 +42,8 @@ DEFAULT_QUERY_BLOCK = 8192
 DEFAULT_WORD_BLOCK = 32768
 # Largest similarity matrix (queries x words) held at once in a task.
 CHUNK_CELLS = 4_000_000
+# Similarities that are worth a task of their own.
+LEAST_CELLS = 500_000
 # Extra winners kept per block, so that rounding differences between the
 # block pre-selection and the final ranking can never lose a true winner.
 EXTRA_PER_BLOCK = 2
@@ -149,15 +151,18 @@ def top_k(
             F.col("vector").cast("array<double>").alias("vector"),
         ).where(F.col("vector").isNotNull())
     )
-    words = vectors.select("word", F.col("vector").cast("array<float>").alias("vector")).where(
-        F.col("vector").isNotNull()
-    )
+    # Stored word vectors are floats; vectors in doubles keep their digits.
+    kind = "array<double>" if vectors.schema["vector"].dataType.simpleString() == "array<double>" else "array<float>"
+    words = vectors.select("word", F.col("vector").cast(kind).alias("vector")).where(F.col("vector").isNotNull())
     n_queries = queries.count()
     n_words = words.count()
     if n_queries == 0 or n_words == 0 or keep == 0:
         return spark.createDataFrame([], RANKED_DDL)
-    q_blocks = max(1, math.ceil(n_queries / query_block))
     w_blocks = max(1, math.ceil(n_words / word_block))
+    # As many tasks as cores, unless they would have next to nothing to score.
+    cores = spark.sparkContext.defaultParallelism
+    busy = min(math.ceil(cores / w_blocks), n_queries * n_words // LEAST_CELLS)
+    q_blocks = max(1, busy, math.ceil(n_queries / query_block))
 
     left = queries.withColumn("qb", F.pmod(F.xxhash64("qkey"), F.lit(q_blocks)).cast("int")).withColumn(
         "wb", F.explode(F.sequence(F.lit(0), F.lit(w_blocks - 1)))

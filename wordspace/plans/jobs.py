@@ -14,7 +14,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordspace.operators import approx, corpus as corpusops, expressions, queries as q, tokens as tokenops
+from wordspace.operators import (
+    approx,
+    classes,
+    corpus as corpusops,
+    evaluation,
+    expressions,
+    queries as q,
+    related,
+    suggestions,
+    tokens as tokenops,
+)
 from wordspace.operators.joins import salted_join
 from wordspace.operators.training import TrainSettings
 from wordspace.plans import training as trainplans
@@ -321,6 +331,26 @@ def approx_synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5)
     return approx.approx_synonyms_all_words(_vectors(spark, tables_dir), k)
 
 
+def word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary words spelled like the query words that the model lacks."""
+    return suggestions.word_suggestions(_word_queries(spark, tables_dir), _vectors(spark, tables_dir))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five other pages nearest in meaning to each stored page."""
+    return related.related_pages(_pages(spark, tables_dir), _vectors(spark, tables_dir))
+
+
+def word_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary in 100 classes of words with similar vectors."""
+    return classes.word_classes(_vectors(spark, tables_dir))
+
+
+def analogy_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled analogy questions the stored word vectors answer correctly."""
+    return evaluation.analogy_accuracy(read_table(spark, tables_dir, "analogy_questions"), _vectors(spark, tables_dir))
+
+
 # --------------------------------------------------------------- streaming
 
 

@@ -13,18 +13,28 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import re
 import uuid
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspace.operators import corpus as corpusops
+from wordspace.operators import evaluation
 from wordspace.operators import tokens as tokenops
-from wordspace.operators.training import TrainSettings, train
+from wordspace.operators.training import EmptyVocabularyError, TrainSettings, train
+from wordspace.schemas import VECTORS_SCHEMA
+from wordspace.session import materialize
 from wordspace.sources import models, pages as pagesrc
 
 log = logging.getLogger(__name__)
 
+# Models trained at the same time: each keeps its vocabulary and vectors on the driver.
+MOST_TRAININGS = 4
+
 
 def _model_slot(out_dir: str, key_payload: dict) -> str:
     digest = hashlib.sha256(json.dumps(key_payload, sort_keys=True).encode("utf-8")).hexdigest()[:20]
@@ -45,6 +55,17 @@ def _train_and_store(pages: DataFrame, page_limit: int | None, settings: TrainSe
     return f"{slot}/{data_name}"
 
 
+def _slot_of(
+    spark: SparkSession, dump_path: str, page_limit: int | None, out_dir: str, settings: TrainSettings
+) -> tuple[str, dict]:
+    """The folder that a dump's model with these settings belongs in, and what its marker must say."""
+    if page_limit is not None and page_limit < 0:
+        raise ValueError(f"page limit must be non-negative, got {page_limit}")
+    source = pagesrc.source_fingerprint(spark, dump_path)
+    expect = {"source": source["files"], "page_limit": page_limit, "settings": settings.as_dict()}
+    return _model_slot(out_dir, expect), expect
+
+
 def get_or_train(
     spark: SparkSession,
     dump_path: str,
@@ -53,11 +74,7 @@ def get_or_train(
     settings: TrainSettings = TrainSettings(),
 ) -> DataFrame:
     """Word vectors for a dump and settings; trains only when no finished model matches."""
-    if page_limit is not None and page_limit < 0:
-        raise ValueError(f"page limit must be non-negative, got {page_limit}")
-    source = pagesrc.source_fingerprint(spark, dump_path)
-    expect = {"source": source["files"], "page_limit": page_limit, "settings": settings.as_dict()}
-    slot = _model_slot(out_dir, expect)
+    slot, expect = _slot_of(spark, dump_path, page_limit, out_dir, settings)
     done = pagesrc.finished_folder(spark, slot, expect)
     if done is None:
         pages = pagesrc.load_pages(spark, dump_path, out_dir)
@@ -65,6 +82,80 @@ def get_or_train(
     return models.load_vectors(spark, done)
 
 
+FOREIGN_NAME = re.compile(r"^pagelimit(\d+)_iterations(\d+)")
+
+
+def import_model(spark: SparkSession, model_path: str, dump_path: str, out_dir: str = "out") -> DataFrame:
+    """Take over a model that another application trained on a dump, and return its vectors.
+
+    The folder's name says how it was trained: `pagelimit<N>_iterations<I>`; all
+    other settings count as the defaults.  The vectors are copied bit for bit to
+    where `get_or_train` looks for the dump's model with these settings, so it
+    trains nothing.  The folder itself stays as it is.  One without the success
+    files of Spark's writers is unfinished and refused.  If there is a finished
+    model for these settings already, that one stays and is an error here unless
+    it came from this folder.
+    """
+    name = model_path.rstrip("/").rsplit("/", 1)[-1]
+    named = FOREIGN_NAME.match(name)
+    if not named:
+        raise ValueError(f"model folder is not named pagelimit<N>_iterations<I>: {name}")
+    if not models.is_finished(spark, model_path):
+        raise FileNotFoundError(f"unfinished model, its success files are missing: {model_path}")
+    page_limit, iterations = map(int, named.groups())
+    settings = TrainSettings(iterations=iterations)
+    slot, expect = _slot_of(spark, dump_path, page_limit, out_dir, settings)
+    origin = {"imported_from": pagesrc.source_fingerprint(spark, model_path)["files"]}
+    if pagesrc.finished_folder(spark, slot, expect) is None:
+        data_name = f"run-{uuid.uuid4().hex[:12]}"
+        models.save_vectors(models.load_vectors(spark, model_path), f"{slot}/{data_name}", settings=settings.as_dict())
+        pagesrc.mark_finished(spark, slot, data_name, dict(expect, **origin))
+    done = pagesrc.finished_folder(spark, slot, dict(expect, **origin))
+    if done is None:
+        raise FileExistsError(f"another finished model of this dump and these settings exists in {slot}")
+    return models.load_vectors(spark, done)
+
+
+def compare_models(
+    spark: SparkSession,
+    dump_path: str,
+    questions: DataFrame,
+    choices: list[tuple[int | None, int]],
+    out_dir: str = "out",
+    settings: TrainSettings = TrainSettings(),
+) -> DataFrame:
+    """Train a model for each (page limit, iterations) and compare their analogy accuracy.
+
+    The dump is converted once.  The models are trained at the same time, as one
+    trainer partition keeps only one core busy; finished ones are reused.
+    `questions` is as in `operators.evaluation.analogy_accuracy`.  Returns
+    (page_limit, iterations, n_docs, n_words, n_questions, n_answered,
+    n_correct, accuracy), one row per choice.
+    """
+    if len(set(choices)) != len(choices):
+        raise ValueError("the choices of page limit and iterations must differ")
+    pages = pagesrc.load_pages(spark, dump_path, out_dir)
+
+    def judged(choice: tuple[int | None, int]) -> DataFrame:
+        page_limit, iterations = choice
+        own = TrainSettings(**dict(settings.as_dict(), iterations=iterations))
+        try:
+            vectors = get_or_train(spark, dump_path, page_limit, out_dir, own)
+        except EmptyVocabularyError:
+            vectors = spark.createDataFrame([], VECTORS_SCHEMA)
+        counts = corpusops.one_row(
+            corpusops.corpus_count(pages, page_limit),
+            vectors.agg(F.count(F.lit(1)).alias("n_words")),
+            evaluation.analogy_accuracy(questions, vectors),
+        )
+        limit = F.lit(page_limit).cast("int").alias("page_limit")
+        return materialize(counts.select(limit, F.lit(iterations).alias("iterations"), "*"))
+
+    with ThreadPool(min(len(choices), MOST_TRAININGS)) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(judged), choices)
+    return reduce(DataFrame.unionByName, rows)
+
+
 def train_only_mode(
     spark: SparkSession,
     dump_path: str,
