@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from wordspace.plans import jobs
 
 
@@ -59,3 +61,60 @@ def test_distinct_tokens_estimate(spark, sf001):
     exact = jobs.token_counts(spark, sf001).count()
     est = jobs.approx_distinct_tokens(spark, sf001).first().n_distinct
     assert abs(est - exact) / exact <= 0.02
+
+
+def test_stored_index_is_built_once_for_each_model(spark, sf001, odd, scratch, monkeypatch):
+    from wordspace.plans import indexes
+
+    built = []
+    build = indexes.approx.build_index
+    monkeypatch.setattr(indexes.approx, "build_index", lambda *a: built.append(1) or build(*a))
+    found = jobs.search_index(spark, sf001, scratch)
+    assert built == [1]
+    for mode, exact in (("synonym", jobs.synonyms(spark, sf001)), ("analogy", jobs.analogies(spark, sf001))):
+        own = found.where(found["mode"] == mode)
+        assert _recall(_by_query(own), _by_query(exact)) >= 0.9
+        facts = lambda df: sorted(map(tuple, df.select("query_id", "status", "detail", "rank").collect()), key=repr)
+        assert facts(own) == facts(exact)
+    assert built == [1]
+    indexes.stored_index(spark, f"{odd}/word_vectors.parquet", scratch)
+    assert built == [1, 1]
+
+
+def test_small_batch_reads_only_its_clusters(spark, sf001, scratch):
+    from wordspace.operators import approx
+    from wordspace.plans import indexes
+
+    index = indexes.stored_index(spark, f"{sf001}/word_vectors.parquet", scratch)
+    query = spark.createDataFrame([("q", [1.0] * 100)], "qkey string, vector array<double>")
+    found = approx.approx_top_k(query, None, k=3, probes=2, index=index)
+    plan = found._jdf.queryExecution().toString()
+    assert found.count() == 3
+    assert re.search(r"PartitionFilters: \[[^\]]*cluster#\d+ IN", plan)
+
+
+def test_index_of_an_unfinished_run_is_ignored(spark, sf001, scratch, monkeypatch):
+    from wordspace.plans import indexes
+
+    with monkeypatch.context() as patch:
+        patch.setattr(indexes.pagesrc, "mark_finished", lambda *a: None)
+        indexes.stored_index(spark, f"{sf001}/word_vectors.parquet", scratch)
+    built = []
+    build = indexes.approx.build_index
+    monkeypatch.setattr(indexes.approx, "build_index", lambda *a: built.append(1) or build(*a))
+    indexes.stored_index(spark, f"{sf001}/word_vectors.parquet", scratch)
+    assert built == [1]
+
+
+def test_vocabulary_of_one_word_has_no_other_word(spark):
+    from wordspace.operators import approx, queries
+
+    vectors = spark.createDataFrame([("a", [1.0, 2.0])], "word string, vector array<float>")
+    asked = spark.createDataFrame([(1, "a"), (2, "b")], "query_id long, word string")
+    table = queries.synonyms_all_words(vectors)
+    for found in (
+        queries.synonyms(asked, vectors),
+        queries.synonyms_from_table(asked, table, vectors),
+        approx.approx_synonyms(asked, vectors),
+    ):
+        assert [tuple(r) for r in found.collect()] == [(2, "not_found", "b", None, None, None)]

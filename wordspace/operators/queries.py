@@ -55,7 +55,8 @@ def lookup_words(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SA
 
 
 def _neighbour_rows(joined: DataFrame) -> DataFrame:
-    return joined.select(
+    """Answer rows; a known word without any other in the vocabulary gives none."""
+    return joined.where((F.col("status") != OK) | F.col("rank").isNotNull()).select(
         "query_id",
         "status",
         "detail",

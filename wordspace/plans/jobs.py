@@ -27,7 +27,7 @@ from wordspace.operators import (
 )
 from wordspace.operators.joins import salted_join
 from wordspace.operators.training import TrainSettings
-from wordspace.plans import training as trainplans
+from wordspace.plans import indexes, training as trainplans
 from wordspace.session import checkpoint_root, new_work_dir, read_table
 from wordspace.sources import models, pages as pagesrc
 from wordspace.streaming import jobs as sj
@@ -222,8 +222,10 @@ def train_embeddings_multi_partition(
 
 
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored word-vector table, one row per word, as 32-bit floats."""
-    return _vectors(spark, tables_dir).selectExpr("word", "cast(vector as array<float>) as vector")
+    """A trained model's vectors as a table: the model is stored, opened as Spark ML's, and read."""
+    target = new_work_dir(spark, "model")
+    models.save_vectors(_vectors(spark, tables_dir), target)
+    return models.word_vectors(models.load_model(target))
 
 
 def vectors_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,6 +333,15 @@ def approx_synonyms_all_words(spark: SparkSession, tables_dir: str, k: int = 5)
     return approx.approx_synonyms_all_words(_vectors(spark, tables_dir), k)
 
 
+def search_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Answer the word log, which stores the search index, and then the expression log through it."""
+    index_dir = index_dir or new_work_dir(spark, "search-index")
+    path = f"{tables_dir.rstrip('/')}/word_vectors.parquet"
+    synonyms = indexes.answer(spark, "synonym", _word_queries(spark, tables_dir), path, index_dir)
+    analogies = indexes.answer(spark, "analogy", _expr_queries(spark, tables_dir), path, index_dir)
+    return synonyms.unionByName(analogies)
+
+
 def word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary words spelled like the query words that the model lacks."""
     return suggestions.word_suggestions(_word_queries(spark, tables_dir), _vectors(spark, tables_dir))
