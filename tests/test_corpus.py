@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_python as ref
 from wordspace.operators import corpus, tokens as tokenops
 from wordspace.plans import jobs
+from wordspace.schemas import PAGE_SCHEMA
 
 
 def _corpus(spark, ids):
@@ -128,3 +131,12 @@ def test_page_limit_with_a_heavily_copied_page(spark):
     for n in [1499, 1500, 2000, 2499, 2500, 3000]:
         got = sorted(r.doc_id for r in corpus.limit_pages(df, n, accuracy=100).collect())
         assert got == sorted(ids)[:n], n
+
+
+def test_pages_a_microsecond_apart_are_no_repeats(spark):
+    def page(micros):
+        revision = (1, None, datetime(2026, 3, 1, 0, 0, 0, micros), None, None, None, None, None, "a", None)
+        return (1, "A", 0, None, revision, None)
+
+    pages = spark.createDataFrame([page(1), page(2), page(2)], PAGE_SCHEMA)
+    assert corpus.pages_validate(pages).first().n_repeated == 1

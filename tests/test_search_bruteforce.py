@@ -106,3 +106,25 @@ def test_statuses_agree_with_full_outcomes(spark, request, folder):
     light = sorted(map(tuple, q.expression_statuses(exprs, vectors).collect()), key=repr)
     full = sorted(map(tuple, q.expression_outcomes(exprs, vectors).select("ekey", "status", "detail").collect()), key=repr)
     assert light == full
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_resolved_terms_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    lookup = _vocab(spark, tables)[2]
+    expected = []
+    asked = {r.query_id: r.expr for r in spark.read.parquet(f"{tables}/expr_queries.parquet").collect()}
+    for query_id, expr in asked.items():
+        try:
+            terms = ref.signed_terms(ref.parse(expr))
+        except ref.ParseError:
+            continue
+        missing = next((w for w, _ in terms if w not in lookup), None)
+        for pos, (word, sign) in enumerate(terms, 1):
+            vector = tuple(lookup[word].tolist()) if word in lookup else None
+            expected.append((query_id, pos, word, sign, vector and hash(vector), missing))
+    found = [
+        (r.query_id, r.pos, r.word, r.sign, r.vector and hash(tuple(r.vector)), r.missing_word)
+        for r in jobs.resolve_terms(spark, tables).toLocalIterator()
+    ]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)

@@ -70,11 +70,12 @@ def test_get_or_train_reuses_and_retrains(spark, tmp_path, scratch, monkeypatch)
     assert fits == [1, 1]
 
 
-def test_train_only_mode_counts(spark, tmp_path, scratch):
+def test_train_only_mode_counts(spark, tmp_path, scratch, caplog):
     dump = str(tmp_path / "t-pages-articles.xml")
     _write_dump(dump, 30)
     row = trainplans.train_only_mode(spark, dump, 25, 1, scratch, TrainSettings(vector_size=8)).first()
     assert (row.n_pages, row.n_docs, row.n_words) == (30, 25, 12)
+    assert "pages: 30, corpus documents: 25" in caplog.messages
 
 
 def test_trained_words_are_exactly_the_vocabulary(spark, data_root, scratch):

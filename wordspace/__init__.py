@@ -15,4 +15,19 @@ Layout:
     streaming/  Structured Streaming versions of the ingest and query jobs
 """
 
+import logging
+
 __all__ = ["schemas", "session"]
+
+
+class _Console(logging.StreamHandler):
+    """Shows this package's reports as long as the application has no logging of its own."""
+
+    def emit(self, record: logging.LogRecord) -> None:
+        if not logging.getLogger().handlers:
+            super().emit(record)
+
+
+# Jobs report their page and corpus counts at this level.
+logging.getLogger(__name__).setLevel(logging.INFO)
+logging.getLogger(__name__).addHandler(_Console())

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from wordspace.functions import markup, text as textfn
 
 
+# Rows are compared in JSON; by default it would cut timestamps to milliseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def revision_text(pages: DataFrame) -> DataFrame:
     """Each page's id and revision text, the only field training uses.
 
@@ -183,7 +187,7 @@ def pages_validate(pages: DataFrame) -> DataFrame:
     )
     # Rows are compared by a SHA-256 fingerprint of their full JSON form, so
     # the de-duplication shuffles 64 characters per row instead of whole pages.
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns])), 256)
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in pages.columns]), JSON_OPTIONS), 256)
     distinct_rows = pages.select(fingerprint.alias("fp")).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
     return one_row(counts, distinct_rows).select(
         "n_rows",

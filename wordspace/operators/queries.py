@@ -222,21 +222,24 @@ def keyed_queries(queries: DataFrame) -> DataFrame:
     return distinct_queries(queries, "expr").withColumn("ekey", expressions.expression_key("expr"))
 
 
-def _with_outcomes(queries: DataFrame, vectors: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+def _with_outcomes(
+    queries: DataFrame, vectors: DataFrame, salts: int, keep_terms: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Distinct queries and the outcome of each distinct expression.
 
     The outcomes (one row per distinct expression) are used by several
     branches of the answering plan, so they are checkpointed once instead of
-    being parsed and resolved again by each branch.
+    being parsed and resolved again by each branch.  The terms, with a vector
+    each, are stored only where they are asked for.
     """
     q = keyed_queries(queries)
-    outcomes = materialize(expression_outcomes(q, vectors, salts))
-    return q, outcomes
+    outcomes = expression_outcomes(q, vectors, salts)
+    return q, materialize(outcomes if keep_terms else outcomes.drop("terms"))
 
 
 def resolve_terms(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(query_id, pos, word, sign, vector, missing_word) per term of valid expressions."""
-    q, outcomes = _with_outcomes(queries, vectors, salts)
+    q, outcomes = _with_outcomes(queries, vectors, salts, keep_terms=True)
     per_expr = outcomes.where(F.col("status") != PARSE_ERROR).select(
         "ekey", F.col("detail").alias("missing_word"), arrays.explode("terms").alias("t")
     )
@@ -259,7 +262,7 @@ def compose_vectors(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT
 
 def term_similarity(queries: DataFrame, vectors: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """(query_id, pos, word, similarity): cosine of the query vector with each of its terms."""
-    q, outcomes = _with_outcomes(queries, vectors, salts)
+    q, outcomes = _with_outcomes(queries, vectors, salts, keep_terms=True)
     per_expr = outcomes.where(F.col("status") == OK).select(
         "ekey", arrays.explode("terms").alias("t"), F.col("vector").alias("qv")
     ).select(

@@ -101,14 +101,16 @@ def ingest_dump(spark: SparkSession, dump_path: str, target: str) -> DataFrame:
 
     Every page element becomes a row of `<target>/pages`, before any filter
     or limit; unreadable page elements are also listed, with file and
-    position, in `<target>/quarantine`.  The completion marker is written
-    last.  Returns the page table read back.
+    position, in `<target>/quarantine`.  The dump is parsed once: the list is
+    made from the stored pages, which keep their places in further columns.
+    The completion marker is written last.  Returns the page table read back.
     """
     if fs.exists(spark, target):
         raise FileExistsError(f"ingest target already exists: {target}")
     source = source_fingerprint(spark, dump_path)
-    write_pages(dumpsrc.read_dump(spark, dump_path), f"{target}/pages")
-    dumpsrc.quarantine(spark, dump_path).write.mode("errorifexists").parquet(f"{target}/quarantine")
+    dumpsrc.read_placed_pages(spark, dump_path).write.mode("errorifexists").parquet(f"{target}/pages")
+    placed = spark.read.parquet(f"{target}/pages")
+    dumpsrc.quarantined(placed).write.mode("errorifexists").parquet(f"{target}/quarantine")
     mark_finished(spark, target, "pages", {"source": source["files"]})
     return read_pages(spark, f"{target}/pages")
 
