@@ -263,3 +263,11 @@ def test_blocks_after_end_tags_left_out():
     assert [b.text for b in html_text.blocks(page)] == ["a b", "c d"]
     page = "<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds"
     assert [b.text for b in html_text.blocks(page)] == ["so x=1 holds"]
+
+
+def test_quotes_in_tags_that_hold_no_value():
+    texts = lambda page: [b.text for b in html_text.blocks(page)]
+    assert texts("<p data=it's>hello</p><p>it's ok</p><p>end</p>") == ["hello", "it's ok", "end"]
+    assert texts("<p title='a > b' x=\"c > d\">one</p><p 5\">two</p>") == ["one", "two"]
+    # No tag ends here, which must not take long to find out.
+    assert texts("<p " + "a='" * 5000) == ["<p " + "a='" * 5000]

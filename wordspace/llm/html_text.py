@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 600
 PATH, WORDS, HIDDEN = 96, 32, 16
 STEPS, BATCH, RATE = 240, 24, 0.02
-#: Blocks read together when scoring.
+#: Blocks read together in a training step (one page may have more), and when scoring.
+TRAINED_BLOCKS = 8_000
 SCORED_BLOCKS = 20_000
 
 BLOCKS = frozenset(
@@ -45,7 +46,8 @@ OTHER_NAMES = frozenset(
     header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social
     sponsor sponsored subscribe toolbar widget""".split()
 )
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A quote in a tag counts only after an equals sign.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[a-z]+")
 
@@ -147,10 +149,10 @@ def _features(page: list[Block], hide: bool = False) -> np.ndarray:
         for name in block.path:
             if not (hide and (name in ARTICLE_TAGS or name in OTHER_TAGS or name[0] == ".")):
                 row[_place(name, PATH)] = 1
-        words = block.text.split(" ", 12)[:12]
-        for word in words:
-            row[PATH + _place(word[:4], WORDS)] += 1 / len(words)
-        row[-3:] = len(block.text) / 400 if len(block.text) < 2000 else 5, len(words) / 12, block.text[-1] in ".!?"
+        words = block.text.split(" ")
+        places = [_place(word, WORDS) for word in words]
+        row[PATH : PATH + WORDS] = np.bincount(places, minlength=WORDS) / len(words)
+        row[-3:] = min(len(block.text) / 400, 5), min(len(words) / 12, 1), block.text[-1] in ".!?"
     return x
 
 
@@ -233,10 +235,14 @@ class Labeller:
     def fit(self, pages: list[list[Block]]) -> Labeller:
         """Adam on log loss over the blocks whose tags say what they are."""
         random = np.random.default_rng(0)
-        pages = [p[:150] for p in pages if any(_role(b.path) is not None for b in p)]
+        pages = sorted((p for p in pages if any(_role(b.path) is not None for b in p)), key=len)
         first, second = ([np.zeros_like(v) for v in self.weights] for _ in range(2))
         for step in range(1, STEPS + 1 if pages else 1):
-            chosen = [_with_clutter(pages[i], random) for i in random.integers(0, len(pages), BATCH)]
+            # Pages of about one length, so that a long one is read whole without padding others.
+            middle = int(random.integers(len(pages)))
+            n = max(1, min(BATCH, TRAINED_BLOCKS // len(pages[middle])))
+            near = range(max(0, middle - n), min(len(pages), middle + n))
+            chosen = [_with_clutter(pages[i], random) for i in random.choice(near, n)]
             x, mask = self._padded([_features(p, random.random() < 0.5) for p in chosen])
             roles = np.full(mask.shape, -1)
             for i, page in enumerate(chosen):
@@ -284,9 +290,9 @@ def _with_clutter(page: list[Block], random: np.random.Generator) -> list[Block]
 
 
 def train(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES) -> Labeller:
-    """Train on at most `sample` pages, the same ones each time.  Without any, labels mean nothing."""
-    rows = pages.select(F.xxhash64(html).alias("h"), F.substring(F.col(html).cast("string"), 1, 50_000).alias("html"))
-    rows = rows.where("html IS NOT NULL").orderBy("h").limit(sample).collect()
+    """Train on at most `sample` whole pages, the same ones each time.  Without any, labels mean nothing."""
+    rows = pages.select(F.xxhash64(html).alias("h"), F.col(html).cast("string").alias("html"))
+    rows = rows.where("html IS NOT NULL").orderBy("h").limit(sample).toLocalIterator()
     return Labeller.new().fit([blocks(r["html"]) for r in rows])
 
 
