@@ -3,14 +3,16 @@
 Words here are runs of one kind of character, case kept, so signs and shouted
 words count as words.  Each has a fixed sparse random vector; a word's meaning
 vector adds up the random vectors of its neighbours over the whole corpus.
-Words share a fixed number of slots by hash, so the table's size does not
-depend on the corpus.  A text is the mean of its words' vectors.
+Words share slots by hash: one for about 128 distinct words of the corpus, so
+the table grows with its vocabulary, up to a size that every worker can hold.
+A text is the mean of its words' vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,11 @@ from wordspace.llm.labelled import SAMPLE_ROWS, labelled_sample
 
 #: Texts are kept from this score on.
 KEEP = 0.3
-SLOTS, WIDTH, NON_ZERO = 4096, 32, 4
+#: Distinct words to a slot, and fewest and most slots (the most take 32 MB).
+SLOT_WORDS, FEWEST_SLOTS, MOST_SLOTS = 128, 4096, 1 << 18
+WIDTH, NON_ZERO = 32, 4
+#: Words are counted by those whose hash has so many leading zeros.
+COUNTED_BITS = 10
 #: Slots in one row while partial sums travel.
 ROW_SLOTS = 256
 HIDDEN, EPOCHS, BATCH, RATE = 16, 60, 256, 0.01
@@ -35,36 +41,59 @@ _KIND[w.WORD_BYTE == 0] = 0
 _AS_IS = np.arange(256, dtype=np.uint8)
 
 
-def _slots(texts: pa.Array) -> tuple[w.Words, np.ndarray]:
+def _slots(texts: pa.Array, slots: int) -> tuple[w.Words, np.ndarray]:
     found = w.words(texts, _KIND, _AS_IS)
-    return found, (found.hash % w.U64(SLOTS)).astype(np.int64)
+    return found, (found.hash % w.U64(slots)).astype(np.int64)
 
 
-def _random_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """For each slot, the places and signs of its random vector's non-zero elements."""
-    drawn = w.mix(np.arange(SLOTS * NON_ZERO) + 1).reshape(SLOTS, NON_ZERO)
-    return (drawn % w.U64(WIDTH)).astype(np.int64), np.where(drawn >> w.U64(63), 1.0, -1.0)
+@lru_cache(maxsize=1)
+def _random_vectors(slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each slot, the places and signs of its random vector's non-zero elements, and the vector."""
+    drawn = w.mix(np.arange(slots * NON_ZERO) + 1).reshape(slots, NON_ZERO)
+    place, sign = (drawn % w.U64(WIDTH)).astype(np.int64), np.where(drawn >> w.U64(63), 1.0, -1.0)
+    flat = np.zeros((slots, WIDTH), np.float32)
+    np.add.at(flat, (np.arange(slots)[:, None], place), sign)
+    return place, sign, flat
 
 
-def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This task's sums of neighbours' random vectors, a row for each range of slots."""
-    place, sign = _random_vectors()
-    total = np.zeros(SLOTS * WIDTH)
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in w.slices(batch.column(0)):
-            found, slot = _slots(texts)
-            together = np.flatnonzero(found.text[1:] == found.text[:-1])
-            left, right = slot[together], slot[together + 1]
-            for word, neighbour in ((left, right), (right, left)):
-                pairs, n = np.unique(word * SLOTS + neighbour, return_counts=True)
-                word, neighbour = pairs // SLOTS, pairs % SLOTS
-                for k in range(NON_ZERO):
-                    total += np.bincount(word * WIDTH + place[neighbour, k], n * sign[neighbour, k], len(total))
-    rows = total.astype(np.float32).reshape(-1, ROW_SLOTS * WIDTH)
-    used = np.flatnonzero(rows.any(axis=1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], names=["range", "sums"]
-    )
+            found = w.words(texts, _KIND, _AS_IS).hash
+            found = np.unique(found[found >> w.U64(64 - COUNTED_BITS) == 0]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["word"])
+
+
+def needed_slots(docs: DataFrame, text_column: str = "text") -> int:
+    """A power of two that suits the number of distinct words of all texts."""
+    counted = docs.select(F.col(text_column).cast("string")).mapInArrow(_counted_words, "word long")
+    words = counted.distinct().count() << COUNTED_BITS
+    return min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (words // SLOT_WORDS).bit_length()))
+
+
+def _add_neighbours(slots: int):
+    """Each task's sums of neighbours' random vectors, a row for each range of slots."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, sign, _ = _random_vectors(slots)
+        total = np.zeros(slots * WIDTH)
+        for batch in batches:
+            for texts in w.slices(batch.column(0)):
+                found, slot = _slots(texts, slots)
+                together = np.flatnonzero(found.text[1:] == found.text[:-1])
+                left, right = slot[together], slot[together + 1]
+                for word, neighbour in ((left, right), (right, left)):
+                    pairs, n = np.unique(word * slots + neighbour, return_counts=True)
+                    word, neighbour = pairs // slots, pairs % slots
+                    for k in range(NON_ZERO):
+                        np.add.at(total, word * WIDTH + place[neighbour, k], n * sign[neighbour, k])
+        rows = total.astype(np.float32).reshape(-1, ROW_SLOTS * WIDTH)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], names=["range", "sums"]
+        )
+
+    return scan
 
 
 def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,17 +106,18 @@ def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """Unit meaning vectors of all slots, from every text of the table."""
+    slots = needed_slots(docs, text_column)
     sums = (
         docs.select(F.col(text_column).cast("string"))
-        .mapInArrow(_add_neighbours, "range int, sums binary")
+        .mapInArrow(_add_neighbours(slots), "range int, sums binary")
         .groupBy("range")
         .applyInArrow(_add_up, "range int, sums binary")
         .toPandas()
     )
-    out = np.zeros((SLOTS // ROW_SLOTS, ROW_SLOTS * WIDTH))
+    out = np.zeros((slots // ROW_SLOTS, ROW_SLOTS * WIDTH))
     for at, row in zip(sums["range"], sums["sums"]):
         out[at] = np.frombuffer(row)
-    out = out.reshape(SLOTS, WIDTH)
+    out = out.reshape(slots, WIDTH)
     out = out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
     return out.astype(np.float32)
 
@@ -95,10 +125,8 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """One row per text: the mean vector of its words, how concentrated its
     words are (the mean random vector's length; repeated neighbours), and its size."""
-    place, sign = _random_vectors()
-    flat = np.zeros((SLOTS, WIDTH), np.float32)
-    np.add.at(flat, (np.arange(SLOTS)[:, None], place), sign)
-    found, slot = _slots(texts)
+    flat = _random_vectors(len(vectors))[2]
+    found, slot = _slots(texts, len(vectors))
     count = np.bincount(found.text, minlength=len(texts))
     some = np.flatnonzero(count)
     out = np.zeros((len(texts), WIDTH + 3))
