@@ -11,7 +11,7 @@ the next.  The ids then agree exactly with those of the whole text.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from wordspace.llm import words as w
 #: A cut follows about one byte in so many.
 CHUNK_BYTES = 512
 #: What a worker remembers of chunks, in bytes; then it starts afresh.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 16 << 20
 #: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -65,7 +65,7 @@ class Codec:
         if any(" " in token for token in special):
             raise ValueError("special tokens with spaces are not supported")
         self.special = tuple(special)
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.ranks, self.special_ids = ranks, special
         tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         texts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
@@ -74,6 +74,13 @@ class Codec:
         self.chunks: dict[bytes, np.ndarray] = {}
         self.remembered = 0
 
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """Made when first used: workers that only decode do without."""
+        return tiktoken.Encoding(
+            "vocabulary", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special_ids
+        )
+
     def _ids(self, text: bytes) -> np.ndarray:
         """Ids of a piece of text that begins and ends where no token can span."""
         ids = self.chunks.get(text)
