@@ -20,6 +20,7 @@ from wordspace.operators import (
     corpus as corpusops,
     evaluation,
     expressions,
+    importance,
     queries as q,
     related,
     suggestions,
@@ -221,6 +222,14 @@ def train_embeddings_multi_partition(
     return train_embeddings(spark, tables_dir, None, settings)
 
 
+def phrase_model(
+    spark: SparkSession, tables_dir: str, settings: TrainSettings = TrainSettings(), out_dir: str | None = None
+) -> DataFrame:
+    """Train on the stored pages with names such as "new york" as words of their own."""
+    out_dir = out_dir or f"{checkpoint_root(spark)}/out"
+    return trainplans.train_phrase_model(spark, f"{tables_dir.rstrip('/')}/wiki_pages.parquet", out_dir, settings)
+
+
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A trained model's vectors as a table: the model is stored, opened as Spark ML's, and read."""
     target = new_work_dir(spark, "model")
@@ -352,6 +361,11 @@ def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_pages(_pages(spark, tables_dir), _vectors(spark, tables_dir))
 
 
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How important each stored page is, by the links that lead to it."""
+    return importance.page_importance(_pages(spark, tables_dir))
+
+
 def word_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vocabulary in 100 classes of words with similar vectors."""
     return classes.word_classes(_vectors(spark, tables_dir))

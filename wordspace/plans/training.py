@@ -15,6 +15,7 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspace.operators import corpus as corpusops
-from wordspace.operators import evaluation
+from wordspace.operators import evaluation, phrases, updating
 from wordspace.operators import tokens as tokenops
 from wordspace.operators.training import EmptyVocabularyError, TrainSettings, train
 from wordspace.schemas import VECTORS_SCHEMA
@@ -41,14 +42,21 @@ def _model_slot(out_dir: str, key_payload: dict) -> str:
     return f"{out_dir.rstrip('/')}/models/{digest}"
 
 
-def _train_and_store(pages: DataFrame, page_limit: int | None, settings: TrainSettings, slot: str, expect: dict) -> str:
+def _train_and_store(
+    pages: DataFrame,
+    page_limit: int | None,
+    settings: TrainSettings,
+    slot: str,
+    expect: dict,
+    prepare: Callable[[DataFrame], DataFrame] = lambda tokens: tokens,
+) -> str:
     spark = pages.sparkSession
     n_pages = pages.count()
     corpus = corpusops.limit_pages(corpusops.corpus_of(pages), page_limit)
     n_docs = corpus.count()
     log.info("pages: %d, corpus documents: %d", n_pages, n_docs)
     token_table = tokenops.tokenize(corpusops.strip_corpus(corpus))
-    model = train(token_table, settings)
+    model = train(prepare(token_table), settings)
     data_name = f"run-{uuid.uuid4().hex[:12]}"
     models.save_model(model, f"{slot}/{data_name}", settings.as_dict())
     pagesrc.mark_finished(spark, slot, data_name, dict(expect, n_pages=n_pages, n_docs=n_docs))
@@ -197,3 +205,46 @@ def train_on_stored_pages(
     if done is None:
         done = _train_and_store(pagesrc.read_pages(spark, pages_path), page_limit, settings, slot, expect)
     return models.load_vectors(spark, done)
+
+
+def train_phrase_model(
+    spark: SparkSession,
+    pages_path: str,
+    out_dir: str = "out",
+    settings: TrainSettings = TrainSettings(),
+    threshold: float = phrases.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Word vectors from stored pages, in which names of two words have a vector too.
+
+    See `operators.phrases.join_phrases`.  The model is stored and reused like others.
+    """
+    source = pagesrc.source_fingerprint(spark, pages_path)
+    expect = {"pages": source["files"], "phrases": threshold, "settings": settings.as_dict()}
+    slot = _model_slot(out_dir, expect)
+    done = pagesrc.finished_folder(spark, slot, expect)
+    if done is None:
+        join = lambda tokens: phrases.join_phrases(tokens, settings.min_count, threshold)
+        done = _train_and_store(pagesrc.read_pages(spark, pages_path), None, settings, slot, expect, join)
+    return models.load_vectors(spark, done)
+
+
+def update_model(
+    spark: SparkSession, model_path: str, dump_path: str, out_dir: str = "out", min_count: int = tokenops.DEFAULT_MIN_COUNT
+) -> DataFrame:
+    """A finished model with the words of newly arrived pages added; returns its vectors.
+
+    See `operators.updating.updated_vectors`.  The result is a model of its own
+    under `out_dir`, made once for each model and dump; the old one stays as it is.
+    """
+    old = models.load_vectors(spark, model_path)
+    source = {"model": pagesrc.source_fingerprint(spark, model_path), "dump": pagesrc.source_fingerprint(spark, dump_path)}
+    expect = {name: found["files"] for name, found in source.items()} | {"min_count": min_count}
+    slot = _model_slot(out_dir, expect)
+    done = pagesrc.finished_folder(spark, slot, expect)
+    if done is None:
+        tokens = tokenops.corpus_tokens(pagesrc.load_pages(spark, dump_path, out_dir))
+        data_name = f"run-{uuid.uuid4().hex[:12]}"
+        done = f"{slot}/{data_name}"
+        models.save_vectors(updating.updated_vectors(old, tokens, min_count), done)
+        pagesrc.mark_finished(spark, slot, data_name, expect)
+    return models.load_vectors(spark, done)
