@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from wordspace.functions import arrays
 from wordspace.operators import related, tokens as tokenops
@@ -34,19 +35,28 @@ HALF_WEIGHT = 100
 
 def neighbour_counts(tokens: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """(id, word, n): how often `word` stands at most `window` places from the word `id`."""
-    after = lambda word, i: F.struct(word.alias("id"), F.slice("tokens", i + 2, window).alias("after"))
+    # Single elements: `slice` would copy a long page's whole array for each of its words.
+    ahead = lambda i: F.array(*[F.get("tokens", i + step) for step in range(1, window + 1)])
+    after = lambda word, i: F.struct(word.alias("id"), ahead(i).alias("after"))
     near = tokens.select(arrays.explode(F.transform("tokens", after)).alias("at"))
-    pairs = near.select("at.id", F.explode("at.after").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = near.select("at.id", F.explode("at.after").alias("word")).where("word IS NOT NULL")
+    pairs = pairs.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
     both = pairs.unionByName(pairs.select(F.col("word").alias("id"), F.col("id").alias("word"), "n"))
     return both.groupBy("id", "word").agg(F.sum("n").alias("n"))
 
 
+def _means(around: pd.Series) -> np.ndarray:
+    """Mean vectors from sums whose last element counts what was added."""
+    sums = np.stack(around.to_numpy()).astype(np.float64)
+    return sums[:, :-1] / sums[:, -1:]
+
+
 def _products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of U'[U V] for the vectors U (`mean`) and V (`vector`) of one partition."""
+    """Rows of U'[U V] for the means U of `around` and the vectors V of one partition."""
     total = None
     for frame in frames:
         if len(frame):
-            u, v = (np.stack(frame[name].to_numpy()).astype(np.float64) for name in ("mean", "vector"))
+            u, v = _means(frame["around"]), np.stack(frame["vector"].to_numpy()).astype(np.float64)
             product = u.T @ np.hstack([u, v])
             total = product if total is None else total + product
     if total is not None:
@@ -54,12 +64,12 @@ def _products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def context_map(known: DataFrame) -> np.ndarray | None:
-    """The matrix that best turns `mean` into `vector`, both of them columns of `known`.
+    """The matrix that best turns the means of `around` into `vector`, both of them columns of `known`.
 
     It leans towards leaving vectors as they are, with the weight of one word, so
     that a few words are enough.  None without words.
     """
-    parts = known.select("mean", "vector").mapInPandas(_products, "i int, row array<double>")
+    parts = known.select("around", "vector").mapInPandas(_products, "i int, row array<double>")
     rows = parts.groupBy("i").agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row")).orderBy("i").collect()
     if not rows:
         return None
@@ -71,8 +81,13 @@ def context_map(known: DataFrame) -> np.ndarray | None:
     return np.linalg.solve(uu + lean, uv + lean)
 
 
-def _length(vector) -> F.Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+def _renewed(old: np.ndarray | None, n: float, learned: np.ndarray) -> np.ndarray:
+    """A word's vector after `n` occurrences in new pages."""
+    length = np.linalg.norm(learned)
+    if old is None or not old.any() or not length:
+        return learned if old is None or not old.any() else old
+    share = n / (n + HALF_WEIGHT)
+    return (old + share * np.linalg.norm(old) / length * learned) / (1 + share)
 
 
 def updated_vectors(
@@ -86,6 +101,8 @@ def updated_vectors(
     word that never stands near a word of the model gets a zero vector.
     """
     old = old.select("word", F.col("vector").cast("array<float>").alias("vector"))
+    # Stored, as looking ahead in a token array that is still to be computed would compute it for each word.
+    tokens = materialize(tokens.where("tokens IS NOT NULL").select("tokens"))
     frequent = materialize(tokenops.vocabulary(tokens, min_count))
     size = old.select(F.max(F.size("vector"))).first()[0]
     if not size:
@@ -93,27 +110,20 @@ def updated_vectors(
     # A last element of 1 makes the sum count the neighbours too.
     counted = old.select("word", F.array_append("vector", F.lit(1.0).cast("float")).alias("vector"))
     around = neighbour_counts(tokens, window).join(frequent.select(F.col("word").alias("id")), "id", "left_semi")
-    sums = related.weighted_sums(around, counted)
-    mean = F.transform(F.slice("vector", 1, size), lambda x: x / F.element_at("vector", -1))
-    means = materialize(sums.select(F.col("id").alias("word"), mean.alias("mean")))
-    matrix = context_map(means.join(old, "word"))
+    sums = related.weighted_sums(around, counted).select(F.col("id").alias("word"), F.col("vector").alias("around"))
+    sums = materialize(sums)
+    matrix = context_map(sums.join(old, "word"))
     if matrix is None:
         matrix = np.eye(size)
 
-    @F.pandas_udf("array<double>")
-    def mapped(mean: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(mean.to_numpy()) @ matrix)) if len(mean) else mean
-
-    learned = frequent.join(means.select("word", mapped("mean").alias("learned")), "word", "left")
-    none = F.array_repeat(F.lit(0.0), size)
-    learned = materialize(learned.select("word", "n", F.coalesce("learned", none).alias("learned")))
-    before = F.col("vector").cast("array<double>")
-    share = F.col("n") / (F.col("n") + F.lit(HALF_WEIGHT))
-    scale = share * F.coalesce(F.try_divide(_length(before), _length(F.col("learned"))), F.lit(0.0))
-    joined = old.join(learned, "word", "full").withColumn("scale", scale)
-    moved = F.zip_with(before, "learned", lambda a, b: (a + F.col("scale") * b) / (1 + share))
-    fresh = F.col("vector").isNull() | (_length(before) == 0)
-    vector = F.when(F.col("learned").isNull(), F.col("vector")).otherwise(
-        F.when(fresh, F.col("learned")).otherwise(moved).cast("array<float>")
-    )
-    return joined.select("word", vector.alias("vector"))
+    @F.pandas_udf(ArrayType(FloatType()))
+    def renewed(vector: pd.Series, n: pd.Series, around: pd.Series) -> pd.Series:
+        learned = np.zeros((len(n), size))
+        known = around.notna().to_numpy()
+        if known.any():
+            learned[known] = _means(around[known]) @ matrix
+        found = [old if np.isnan(count) else _renewed(old, count, new) for old, count, new in zip(vector, n, learned)]
+        return pd.Series(found, index=n.index, dtype=object)
+
+    joined = old.join(frequent.join(sums, "word", "left"), "word", "full")
+    return joined.select("word", renewed("vector", F.col("n").cast("double"), "around").alias("vector"))
