@@ -78,7 +78,9 @@ def context_map(known: DataFrame) -> np.ndarray | None:
     uu, uv = both[:, :size], both[:, size:]
     n = known.count()
     lean = np.eye(size) * max(np.trace(uu) / n, 1e-12)
-    return np.linalg.solve(uu + lean, uv + lean)
+    # The matrix is symmetric.  OpenBLAS's threaded `solve` can hang in a process that has forked, as Spark's does.
+    values, axes = np.linalg.eigh(uu + lean)
+    return axes @ ((axes.T @ (uv + lean)) / values[:, None])
 
 
 def _renewed(old: np.ndarray | None, n: float, learned: np.ndarray) -> np.ndarray:
