@@ -128,3 +128,14 @@ def test_resolved_terms_match_brute_force(spark, request, folder):
         for r in jobs.resolve_terms(spark, tables).toLocalIterator()
     ]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_search_does_not_shuffle_vectors_for_each_block(spark):
+    from wordspace.operators import neighbours
+
+    vectors = spark.range(50).selectExpr("string(id) AS word", "array(float(id), float(1)) AS vector")
+    found = neighbours.top_k(vectors.withColumnRenamed("word", "qkey"), vectors, 3, query_block=10, word_block=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the winners are brought together.
+    assert plan.count("Exchange") == 1
+    assert found.count() == 150
