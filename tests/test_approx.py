@@ -118,3 +118,14 @@ def test_vocabulary_of_one_word_has_no_other_word(spark):
         approx.approx_synonyms(asked, vectors),
     ):
         assert [tuple(r) for r in found.collect()] == [(2, "not_found", "b", None, None, None)]
+
+
+def test_approximate_search_sends_each_query_once(spark):
+    from wordspace.operators import approx
+
+    vectors = spark.range(300).selectExpr("string(id) AS word", "array(float(cos(id)), float(sin(id))) AS vector")
+    members = vectors.withColumn("cluster", vectors["word"].cast("int") % 20)
+    centroids = vectors.where("int(word) < 20")
+    found = approx.approx_top_k(vectors.withColumnRenamed("word", "qkey"), None, 3, index=approx.Index(centroids, members, 300))
+    assert "FlatMapCoGroups" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 900
