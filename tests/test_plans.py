@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wordspace.operators import related
 from wordspace.plans import jobs
 
 
@@ -28,7 +29,7 @@ def test_lookup_has_no_python(spark, sf001):
 
 def test_search_uses_group_limit(spark, sf001):
     plan = _plan(jobs.synonyms(spark, sf001))
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "CartesianProduct" in plan and "MapInArrow" in plan
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan
 
@@ -39,3 +40,12 @@ def test_tokenizing_neither_runs_a_job_nor_shuffles_text(spark, sf001):
     df = jobs.tokenize(spark, sf001)
     assert not tracker.getJobIdsForGroup(group)
     assert "Exchange" not in _plan(df)
+
+
+def test_sums_of_word_vectors_shuffle_no_vectors(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [0.5, 0.0]), ("b", [0.5, 1.0])], "word string, vector array<float>")
+    counts = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (1, None, 1), (2, "c", 1), (3, "b", -1)], "id long, word string, n int")
+    sums = related.weighted_sums(counts, vectors)
+    assert "Exchange" not in _plan(sums)
+    assert sorted(map(tuple, sums.collect())) == [(1, [5.0, 7.0]), (3, [-1.0, -1.0])]
+    assert related.weighted_sums(counts, vectors.limit(0)).collect() == []
