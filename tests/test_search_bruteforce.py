@@ -139,3 +139,20 @@ def test_search_does_not_shuffle_vectors_for_each_block(spark):
     # Only the winners are brought together.
     assert plan.count("Exchange") == 1
     assert found.count() == 150
+
+
+def test_expressions_are_composed_without_shuffling_vectors(spark):
+    from wordspace.operators import queries as q
+
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [0.5, 0.0])], "word string, vector array<float>")
+    exprs = spark.createDataFrame([("a - (b - a)",), ("b + y - x",), ("a -",), (None,), ("a - (b - a)",)], "expr string")
+    outcomes = q.expression_outcomes(exprs, vectors)
+    assert "Exchange" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    found = {r.ekey[1:]: (r.status, r.detail, r.vector) for r in outcomes.collect()}
+    assert found == {
+        "a - (b - a)": ("ok", None, [1.5, 4.0]),
+        "b + y - x": ("not_found", "y", None),
+        "a -": ("parse_error", "a -", None),
+    }
+    nothing = q.expression_outcomes(exprs, vectors.limit(0)).where("status = 'not_found'").collect()
+    assert sorted(r.detail for r in nothing) == ["a", "b"]
