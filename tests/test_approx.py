@@ -44,6 +44,11 @@ def test_approx_all_words_recall(spark, sf001):
     assert all(len(v) == 5 for v in approx.values())
 
 
+def test_frequent_tokens_read_the_pages_once(spark, sf001):
+    plan = jobs.approx_token_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "regexp_replace" not in plan
+
+
 def test_frequent_tokens(spark, sf001):
     counts = {r.word: r.n for r in jobs.token_counts(spark, sf001).collect()}
     total = sum(counts.values())
