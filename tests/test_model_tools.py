@@ -146,6 +146,18 @@ def test_neighbour_counts_equal_brute_force(spark):
     assert {(r.id, r.word): r.n for r in updating.neighbour_counts(tokens, 3).collect()} == want
 
 
+def test_neighbour_counts_are_shuffled_once(spark):
+    tokens = spark.createDataFrame([(["a", "b", "c", "a"],), (["b", "a"],)], "tokens array<string>").repartition(2)
+    counts = updating.neighbour_counts(tokens.localCheckpoint(), 2, 5)
+    frequent = spark.createDataFrame([("a",), ("b",)], "id string")
+    used = counts.join(frequent.hint("merge"), "id", "left_semi")
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    # One for the counts and one for the frequent words.
+    assert plan.count("Exchange hashpartitioning") == 2
+    places = used.withColumn("at", F.spark_partition_id()).groupBy("id").agg(F.count_distinct("at").alias("n"), F.sum("n").alias("total"))
+    assert sorted(map(tuple, places.collect())) == [("a", 1, 5), ("b", 1, 3 + 1)]
+
+
 def test_update_places_new_words_among_their_neighbours(spark):
     # Made-up language: words of one topic stand together, and each topic has a direction.
     rng = np.random.default_rng(3)

@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -22,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from wordspace.functions import arrays
 from wordspace.operators import related, tokens as tokenops
 from wordspace.session import materialize
 
@@ -31,18 +32,54 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_WINDOW = 5
 # Occurrences in new pages that weigh as much as half of the old vector.
 HALF_WEIGHT = 100
+# Places of neighbours that are counted and summed up in one task.
+PAIRS_PER_BLOCK = 4_000_000
+# Tokens whose neighbours are counted at once.
+TOKENS_AT_ONCE = 1_000_000
 
 
-def neighbour_counts(tokens: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """(id, word, n): how often `word` stands at most `window` places from the word `id`."""
-    # Single elements: `slice` would copy a long page's whole array for each of its words.
-    ahead = lambda i: F.array(*[F.get("tokens", i + step) for step in range(1, window + 1)])
-    after = lambda word, i: F.struct(word.alias("id"), ahead(i).alias("after"))
-    near = tokens.select(arrays.explode(F.transform("tokens", after)).alias("at"))
-    pairs = near.select("at.id", F.explode("at.after").alias("word")).where("word IS NOT NULL")
-    pairs = pairs.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
-    both = pairs.unionByName(pairs.select(F.col("word").alias("id"), F.col("id").alias("word"), "n"))
-    return both.groupBy("id", "word").agg(F.sum("n").alias("n"))
+def neighbour_counts(tokens: DataFrame, window: int = DEFAULT_WINDOW, n_blocks: int | None = None) -> DataFrame:
+    """(id, word, n): how often `word` stands at most `window` places from the word `id`.
+
+    All rows of an id are in one of the `n_blocks` partitions.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = batch.column(0)
+            words = pc.list_flatten(pages).dictionary_encode()
+            codes, names = words.indices.fill_null(len(words.dictionary)).to_numpy().astype(np.int64), words.dictionary
+            page = pc.list_parent_indices(pages).to_numpy()
+            for at in range(0, len(codes), TOKENS_AT_ONCE):
+                pairs = []
+                for step in range(1, window + 1):
+                    first = np.arange(at, min(at + TOKENS_AT_ONCE, len(codes) - step))
+                    first = first[page[first] == page[first + step]]
+                    one, other = codes[first], codes[first + step]
+                    pairs += [one * (len(names) + 1) + other, other * (len(names) + 1) + one]
+                pairs, n = np.unique(np.concatenate(pairs), return_counts=True)
+                one, other = np.divmod(pairs, len(names) + 1)
+                known = (one < len(names)) & (other < len(names))
+                found = [names.take(pa.array(one[known])), names.take(pa.array(other[known])), pa.array(n[known])]
+                yield pa.RecordBatch.from_arrays(found, ["id", "word", "n"])
+
+    # Counted on the spot first.  Dealt by id, the counts can then be added up and used without another shuffle.
+    partly = tokens.select("tokens").mapInArrow(count, "id string, word string, n long")
+    dealt = partly.repartition(n_blocks, "id") if n_blocks else partly.repartition("id")
+    return dealt.groupBy("id", "word").agg(F.sum("n").alias("n"))
+
+
+def _around(tokens: DataFrame, frequent: DataFrame, vectors: DataFrame, window: int) -> DataFrame:
+    """(id, vector) of the frequent words: the sum of their neighbours' vectors.
+
+    The counts of neighbours are far more than the tokens.  They go once to where
+    their word is summed up, and are not stored.
+    """
+    n_tokens = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    cores = tokens.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, n_tokens * 2 * window // PAIRS_PER_BLOCK, frequent.count() // related.PAGES_PER_CELL + 1)
+    counts = neighbour_counts(tokens, window, n_blocks)
+    return related.dealt_sums(counts.join(frequent.select(F.col("word").alias("id")), "id", "left_semi"), vectors)
 
 
 def _means(around: pd.Series) -> np.ndarray:
@@ -111,8 +148,7 @@ def updated_vectors(
         raise ValueError("the model to update has no words")
     # A last element of 1 makes the sum count the neighbours too.
     counted = old.select("word", F.array_append("vector", F.lit(1.0).cast("float")).alias("vector"))
-    around = neighbour_counts(tokens, window).join(frequent.select(F.col("word").alias("id")), "id", "left_semi")
-    sums = related.weighted_sums(around, counted).select(F.col("id").alias("word"), F.col("vector").alias("around"))
+    sums = _around(tokens, frequent, counted, window).select(F.col("id").alias("word"), F.col("vector").alias("around"))
     sums = materialize(sums)
     matrix = context_map(sums.join(old, "word"))
     if matrix is None:
