@@ -88,6 +88,8 @@ def test_many_small_blocks_give_the_same_answers(spark, odd):
         return sorted(((r.word, r.rank, r.neighbour, round(r.similarity, 9)) for r in df.collect()), key=repr)
 
     assert rows(all_small) == rows(default)
+    exprs = spark.read.parquet(f"{odd}/expr_queries.parquet")
+    assert _rows(q.analogies(exprs, vectors, word_block=101)) == sorted(_expected_analogies(spark, odd, False), key=repr)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -141,6 +143,29 @@ def test_search_does_not_shuffle_vectors_for_each_block(spark):
     assert found.count() == 150
 
 
+def test_expressions_are_searched_for_where_they_are_composed(spark):
+    from wordspace.operators import queries as q
+
+    vectors = spark.range(40).selectExpr("concat('w', id) AS word", "array(float(id), float(1)) AS vector")
+    exprs = spark.range(40).selectExpr("id AS query_id", "concat('w', id, ' + w1') AS expr")
+    found = q.nearest_words(exprs, vectors, 3, word_block=10)
+    # Both read the stored words, and nothing is stored in between.
+    assert found._jdf.queryExecution().executedPlan().toString().count("CartesianProduct") == 2
+    assert found.groupBy("query_id").count().where("count = 3").count() == 40
+
+
+def test_a_task_keeps_only_the_best_words_of_all_blocks():
+    import pyarrow as pa
+
+    from wordspace.operators import neighbours
+
+    names = ["row", "qkey", "word", "similarity"]
+    one = pa.table([[0, 0, 1], ["a", "a", "b"], ["x", "y", "x"], [0.5, 0.25, 0.5]], names)
+    other = pa.table([[0, 0, 1], ["a", "a", "b"], ["m", "z", "n"], [0.5000001, 0.75, 0.125]], names)
+    best = neighbours._best_rows(one, other, 2).select(["qkey", "word"]).to_pydict()
+    assert best == {"qkey": ["a", "a", "b", "b"], "word": ["z", "m", "x", "n"]}
+
+
 def test_expressions_are_composed_without_shuffling_vectors(spark):
     from wordspace.operators import queries as q
 
