@@ -152,6 +152,9 @@ def test_expressions_are_searched_for_where_they_are_composed(spark):
     # Both read the stored words, and nothing is stored in between.
     assert found._jdf.queryExecution().executedPlan().toString().count("CartesianProduct") == 2
     assert found.groupBy("query_id").count().where("count = 3").count() == 40
+    # Whether an expression is valid is stored, its vector isn't.
+    answers = q.analogy_answers(q.expression_outcomes(exprs, vectors), vectors, 3, word_block=10)
+    assert answers._jdf.queryExecution().executedPlan().toString().count("CartesianProduct") == 2
 
 
 def test_a_task_keeps_only_the_best_words_of_all_blocks():
