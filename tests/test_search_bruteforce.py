@@ -143,6 +143,17 @@ def test_search_does_not_shuffle_vectors_for_each_block(spark):
     assert found.count() == 150
 
 
+def test_query_vectors_are_not_shuffled(spark):
+    from wordspace.operators import queries as q
+
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [0.5, 0.0])], "word string, vector array<float>")
+    rows = [(1, "a - b"), (1, "a - b"), (1, "b"), (2, "a - b"), (None, "a"), (-3, "a + x"), (4, "a -"), (5, None)]
+    found = q.compose_vectors(spark.createDataFrame(rows, "query_id long, expr string"), vectors)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [(1, [0.5, 2.0]), (1, [0.5, 0.0]), (2, [0.5, 2.0]), (None, [1.0, 2.0])]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_expressions_are_searched_for_where_they_are_composed(spark):
     from wordspace.operators import queries as q
 
