@@ -134,3 +134,18 @@ def test_approximate_search_sends_each_query_once(spark):
     found = approx.approx_top_k(vectors.withColumnRenamed("word", "qkey"), None, 3, index=approx.Index(centroids, members, 300))
     assert "FlatMapCoGroups" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 900
+
+
+def test_approximate_search_stores_expressions_without_their_vectors(spark, monkeypatch):
+    from wordspace.operators import approx, queries
+
+    stored = []
+    keep = queries.materialize
+    monkeypatch.setattr(queries, "materialize", lambda df: stored.append(df.columns) or keep(df))
+    vectors = spark.range(100).selectExpr("concat('w', id) AS word", "array(float(cos(id)), float(sin(id))) AS vector")
+    asked = spark.createDataFrame([(1, "w1 + w2"), (2, "w1 +"), (3, "w1 - x")], "query_id long, expr string")
+    found = approx.approx_analogies(asked, vectors, 3).collect()
+    assert sorted((r.query_id, r.status, r.rank or 0) for r in found) == [
+        (1, "ok", 1), (1, "ok", 2), (1, "ok", 3), (2, "parse_error", 0), (3, "not_found", 0)
+    ]
+    assert stored and not any("vector" in columns for columns in stored)
