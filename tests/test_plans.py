@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wordspace.operators import related
+from wordspace.operators import queries, related
 from wordspace.plans import jobs
 
 
@@ -49,3 +49,16 @@ def test_sums_of_word_vectors_shuffle_no_vectors(spark):
     assert "Exchange" not in _plan(sums)
     assert sorted(map(tuple, sums.collect())) == [(1, [5.0, 7.0]), (3, [-1.0, -1.0])]
     assert related.weighted_sums(counts, vectors.limit(0)).collect() == []
+
+
+def test_term_similarity_stores_no_vectors_of_terms(spark, monkeypatch):
+    stored = []
+    keep = queries.materialize
+    monkeypatch.setattr(queries, "materialize", lambda df: stored.append(df.columns) or keep(df))
+    vectors = spark.createDataFrame([("a", [3.0, 0.0]), ("b", [0.0, 4.0]), ("z", [0.0, 0.0])], "word string, vector array<float>")
+    asked = spark.createDataFrame([(1, "a - b"), (2, "a - c"), (3, "z + a + a"), (4, "a -")], "query_id long, expr string")
+    found = queries.term_similarity(asked, vectors).collect()
+    assert sorted((r.query_id, r.pos, r.word, round(r.similarity, 6)) for r in found) == [
+        (1, 1, "a", 0.6), (1, 2, "b", -0.8), (3, 1, "z", 0.0), (3, 2, "a", 1.0), (3, 3, "a", 1.0)
+    ]
+    assert stored and not any({"vector", "terms"} & set(columns) for columns in stored)
