@@ -84,3 +84,11 @@ def test_long_expression_is_one_bounded_group(spark):
     got = _parse(spark, [expr])[expr]
     want = ref.signed_terms(ref.parse(expr))
     assert [(r.word, r.sign) for r in sorted(got, key=lambda r: r.pos)] == want
+
+
+def test_tokens_are_not_shuffled(spark):
+    df = spark.createDataFrame([("a - b",), ("a -",), ("a - b",)], "expr string")
+    parsed = expressions.parse_expressions(df)
+    # Each of the two kinds of rows deals the expressions once.
+    assert parsed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert parsed.count() == 3
