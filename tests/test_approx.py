@@ -149,3 +149,15 @@ def test_approximate_search_stores_expressions_without_their_vectors(spark, monk
         (1, "ok", 1), (1, "ok", 2), (1, "ok", 3), (2, "parse_error", 0), (3, "not_found", 0)
     ]
     assert stored and not any("vector" in columns for columns in stored)
+
+
+def test_query_of_length_zero_probes_the_first_cells_as_text(spark):
+    from wordspace.operators import approx
+
+    members = spark.createDataFrame(
+        [("a", [1.0, 0.0], 3), ("b", [0.0, 1.0], 2), ("c", [1.0, 1.0], 10)], "word string, vector array<float>, cluster int"
+    )
+    centroids = members.selectExpr("string(cluster) AS word", "vector")
+    query = spark.createDataFrame([("q", [0.0, 0.0])], "qkey string, vector array<double>")
+    found = approx.approx_top_k(query, None, k=1, probes=2, index=approx.Index(centroids, members, 3))
+    assert [tuple(r) for r in found.collect()] == [("q", 1, "b", 0.0)]
